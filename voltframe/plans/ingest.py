@@ -231,3 +231,25 @@ UTC_TIMESTAMP_PARSE_SQL = with_ctes(
                  CAST(epoch(timezone(b.timezone, timezone('UTC', k.ts))) - epoch(k.ts) AS BIGINT) AS o
           FROM kept k JOIN buildings b USING (building_id)) k
     JOIN buildings b USING (building_id)""")
+
+
+# ---------------------------------------------------------------- CSV exchange
+
+ROUNDTRIP_SCHEMA = T.StructType([
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("site_meter_id", T.LongType()),
+    T.StructField("mains_w", T.DoubleType()),
+    T.StructField("target_w", T.DoubleType()),
+])
+
+
+def series_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the aligned pair table as CSV (timestamp first, header) and read it back by position."""
+    from voltframe.sources.stores import read_series_csv, write_series_csv
+    df = aligned_pair(spark, base_dir).select(*ROUNDTRIP_SCHEMA.fieldNames())
+    path = run_dir(spark, "series_csv")
+    write_series_csv(df, path)
+    return read_series_csv(spark, path, ROUNDTRIP_SCHEMA)
+
+
+SERIES_CSV_ROUNDTRIP_SQL = with_ctes(*q.ALIGNED_PAIR, "SELECT ts, site_meter_id, mains_w, target_w FROM pair")
