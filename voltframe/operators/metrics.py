@@ -9,6 +9,8 @@ single task holds every score of an appliance.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,13 +66,26 @@ def _auc_total(d, by):
                       "positives", "negatives")
 
 
-def _bucket_of(bounds, value):
-    """Number of bounds below the value: a bucket index monotone in the value."""
-    return F.size(F.filter(bounds, lambda b: b < value))
+def _bucket_of(bounds, value, n_bounds: int):
+    """Number of sorted bounds below the value: a bucket index monotone in the value.
+
+    A two-level search: count the coarse bounds (every ``block``-th) below the
+    value, then count inside the one block that can still hold smaller bounds.
+    About 2 * sqrt(n_bounds) comparisons per row instead of n_bounds.
+    """
+    block = max(1, int(math.isqrt(max(n_bounds, 1))))
+    coarse_idx = list(range(block - 1, n_bounds, block))
+    if not coarse_idx:
+        return F.size(F.filter(bounds, lambda b: b < value))
+    coarse = F.array(*[F.element_at(bounds, i + 1) for i in coarse_idx])
+    k1 = F.size(F.filter(coarse, lambda b: b < value))
+    fine = F.slice(bounds, k1 * block + 1, F.lit(block - 1) if block > 1 else F.lit(1))
+    k2 = F.size(F.filter(fine, lambda b: b < value)) if block > 1 else F.lit(0)
+    return k1 * block + k2
 
 
 def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
-                   buckets: int = 256) -> DataFrame:
+                   buckets: int = 64, accuracy: int = 1000) -> DataFrame:
     """Exact AUC of large groups via a two-level prefix sum.
 
     Distinct scores are cut into about ``buckets`` ranges at approximate
@@ -81,8 +96,9 @@ def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label"
     """
     d = _distinct_scores(df, by, score, label)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = d.groupBy(*by).agg(F.percentile_approx(score, probs, 10000).alias("_bounds"))
-    d = d.join(bounds, list(by)).withColumn("_bucket", _bucket_of(F.col("_bounds"), F.col(score))).drop("_bounds")
+    bounds = d.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("_bounds"))
+    d = d.join(bounds, list(by)).withColumn(
+        "_bucket", _bucket_of(F.col("_bounds"), F.col(score), buckets - 1)).drop("_bounds")
     totals = d.groupBy(*by, "_bucket").agg(F.sum("neg").alias("_bneg"))
     totals = totals.withColumn("_before", F.coalesce(F.sum("_bneg").over(
         Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -107,7 +123,7 @@ def binned_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label"
     bounds = negs.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("_bounds"))
     joined = df.join(bounds, list(by), "left").withColumn(
         "_bounds", F.coalesce(F.col("_bounds"), F.array().cast("array<double>")))
-    k = _bucket_of(F.col("_bounds"), F.col(score))
+    k = _bucket_of(F.col("_bounds"), F.col(score), bins - 1)
     at_bound = F.coalesce(F.try_element_at(F.col("_bounds"), k + 1) == F.col(score), F.lit(False))
     binned = joined.withColumn("_bin", k * 2 + F.when(at_bound, 1).otherwise(0))
     d = binned.groupBy(*by, "_bin").agg(

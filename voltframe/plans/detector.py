@@ -28,7 +28,7 @@ from voltframe.plans import shared_sql as q
 from voltframe.plans.features_sql import best_at_recall_cte, grid_literal, sweep_cte
 from voltframe.plans.ingest import _tables, kettle_pair, write_ordered
 from voltframe.plans.features import quantile_scale_of
-from voltframe.session import run_dir
+from voltframe.session import materialize, run_dir
 from voltframe.sources import stores
 from voltframe.sql import with_ctes
 
@@ -247,7 +247,7 @@ CONFUSION_METRICS_SQL = with_ctes(
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact AUC per supply and appliance, plus pooled rows (null supply) per appliance."""
-    rows = scored(spark, base_dir)
+    rows = materialize(scored(spark, base_dir))
     per_supply = mt.roc_auc(rows, GROUP)
     pooled = mt.pooled_roc_auc(rows, ["appliance"]).select(
         F.lit(None).cast("long").alias("site_meter_id"), "appliance", "auc", "positives", "negatives")
@@ -429,7 +429,7 @@ def multilabel_summary(rows: DataFrame, label: str = "label", pred: str = "pred_
 def multilabel_report(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Precision, recall and F1 over all appliances' decisions at once."""
     rows = scored(spark, base_dir).withColumn("pred_on", dt.decide(F.col("proba"), F.lit(float(threshold))))
-    return multilabel_summary(rows)
+    return multilabel_summary(materialize(rows))
 
 
 MULTILABEL_REPORT_SQL = with_ctes(
@@ -494,7 +494,7 @@ def evaluation_summary(rows: DataFrame) -> DataFrame:
 
 def detector_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per appliance: AUC from raw scores, counts and metrics from cleaned decisions; writes the summary."""
-    summary = evaluation_summary(_cleaned_scored(spark, base_dir))
+    summary = evaluation_summary(materialize(_cleaned_scored(spark, base_dir)))
     path = run_dir(spark, "detector_evaluation")
     summary.orderBy("appliance").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return summary

@@ -67,3 +67,15 @@ def local_path(path: str) -> str | None:
     if "://" in path and not path.startswith("file:"):
         return None
     return os.path.abspath(_as_path(path))
+
+
+def materialize(df):
+    """Cut lineage once for a result several branches read.
+
+    A reliable checkpoint into the shared checkpoint folder: later branches
+    read the written rows instead of recomputing the shuffles beneath, and
+    a lost executor does not force the upstream plan to rerun.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
