@@ -9,9 +9,12 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, data_dir, run_sql
-from voltframe.plans import detector, features, ingest
+from voltframe.plans import detector, features, ingest, kettle_models
+from voltframe.streaming import jobs as streaming
 
-MODULES = (ingest, features, detector)
+MODULES = (ingest, features, detector, kettle_models, streaming)
+# Replayed hour by hour this job is slow; it has its own test with longer batches.
+SLOW = {"readings_incremental_merge"}
 
 
 def _cases():
@@ -19,7 +22,7 @@ def _cases():
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 job = attr[: -len("_SQL")].lower()
-                if hasattr(mod, job):
+                if hasattr(mod, job) and job not in SLOW:
                     yield pytest.param(mod, job, attr, id=f"{mod.__name__.split('.')[-1]}.{job}")
 
 
@@ -37,3 +40,13 @@ def test_job_matches_reference_sql(spark, mod, job, attr, folder):
 
 def test_every_reference_sql_has_a_job():
     assert len(CASES) >= 50
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_merge_matches_minutes_with_readings(spark, folder):
+    from voltframe.session import run_dir
+    from voltframe.sources.tables import read_table
+    base = data_dir(folder)
+    readings = read_table(spark, base, "readings")
+    got = streaming.merge_readings_in_batches(spark, readings, run_dir(spark, "test_merge"), batch_hours=6).toPandas()
+    assert_same_rows(got, run_sql(base, streaming.READINGS_INCREMENTAL_MERGE_SQL))
