@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -41,6 +42,8 @@ def _norm_value(v, digits):
         return int(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.tz_localize(None) if v.tzinfo else v
     if isinstance(v, (list, tuple, np.ndarray)):
