@@ -9,6 +9,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Pattern of zone-aware timestamp text, such as 2032-03-28 02:00:30.000000+02:00.
 ZONED_TEXT_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+# Accepted zone-aware forms: with or without fractional seconds, space or T separator.
+ZONED_TEXT_PATTERNS = (ZONED_TEXT_PATTERN, "yyyy-MM-dd HH:mm:ssXXX",
+                       "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX")
 
 
 def floor_minute(ts: Column) -> Column:
@@ -21,9 +24,11 @@ def add_days(ts: Column, days: float) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(round(days * MICROS_PER_DAY))))
 
 
-def to_utc(text: Column, pattern: str = ZONED_TEXT_PATTERN) -> Column:
+def to_utc(text: Column, patterns=ZONED_TEXT_PATTERNS) -> Column:
     """Zone-aware timestamp text to the UTC instant; unparseable text is null."""
-    return F.try_to_timestamp(text, F.lit(pattern))
+    if isinstance(patterns, str):
+        patterns = (patterns,)
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
 
 
 def zoned_text(ts: Column, zone: Column) -> Column:
