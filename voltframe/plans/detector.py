@@ -331,7 +331,7 @@ def pooled_thresholds(rows: DataFrame, targets: dict[str, float] = RECALL_TARGET
 
 def per_label_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each appliance's threshold against its own recall target, pooled over supplies; writes a manifest."""
-    best = pooled_thresholds(scored(spark, base_dir))
+    best = materialize(pooled_thresholds(scored(spark, base_dir)))
     path = run_dir(spark, "per_label_thresholds")
     stores.save_manifest(spark, path, best.select("appliance", "threshold"), source=base_dir)
     return best
@@ -494,7 +494,7 @@ def evaluation_summary(rows: DataFrame) -> DataFrame:
 
 def detector_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per appliance: AUC from raw scores, counts and metrics from cleaned decisions; writes the summary."""
-    summary = evaluation_summary(materialize(_cleaned_scored(spark, base_dir)))
+    summary = materialize(evaluation_summary(materialize(_cleaned_scored(spark, base_dir))))
     path = run_dir(spark, "detector_evaluation")
     summary.orderBy("appliance").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return summary
@@ -536,7 +536,8 @@ def wide_prediction_export(spark: SparkSession, base_dir: str) -> DataFrame:
     path = run_dir(spark, "wide_prediction_export")
     first = ["ts"] + [c for c in wide.columns if c != "ts"]
     stores.write_series_csv(wide.select(*first), path)
-    return wide
+    back = stores.read_series_csv(spark, path, wide.select(*first).schema)
+    return back.select(*wide.columns)
 
 
 WIDE_PREDICTION_EXPORT_SQL = with_ctes(
