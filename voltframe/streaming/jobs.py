@@ -28,23 +28,34 @@ def arrival_batches(readings: DataFrame, batch_hours: float = 1.0) -> list:
 
 
 def merge_readings_in_batches(spark: SparkSession, readings: DataFrame, state_dir: str,
-                              batch_hours: float = 1.0) -> DataFrame:
-    """Merge readings batch by batch in arrival order, resuming after the last merged batch."""
+                              batch_hours: float = 1.0, batches_per_merge: int = 1) -> DataFrame:
+    """Merge readings in arrival order, resuming after the last merged batch.
+
+    Arrived batches are committed ``batches_per_merge`` at a time (a catch-up
+    run merges what has arrived since the last commit in fewer, larger
+    transactions).  The merge is order-independent, so the table is the same
+    whatever the batch length or grouping; the marker records the end of the
+    last merged batch.
+    """
     secs = int(batch_hours * 3600)
     done = mg.read_marker(spark, state_dir).get("batch_end")
-    for b in arrival_batches(readings, batch_hours):
-        if done is not None and b + secs <= done:
-            continue
-        window = (F.unix_seconds("received_at") >= b) & (F.unix_seconds("received_at") < b + secs)
-        mg.merge_readings(readings.where(window), state_dir, batch_end=b + secs)
+    pending = [b for b in arrival_batches(readings, batch_hours) if done is None or b + secs > done]
+    step = max(1, int(batches_per_merge))
+    for i in range(0, len(pending), step):
+        group = pending[i:i + step]
+        lo, hi = group[0], group[-1] + secs
+        window = (F.unix_seconds("received_at") >= lo) & (F.unix_seconds("received_at") < hi)
+        mg.merge_readings(readings.where(window), state_dir, batch_end=hi)
     return mg.minute_table(spark, state_dir)
 
 
-def readings_incremental_merge(spark: SparkSession, base_dir: str, batch_hours: float = 1.0) -> DataFrame:
+def readings_incremental_merge(spark: SparkSession, base_dir: str, batch_hours: float = 1.0,
+                               batches_per_merge: int = 24) -> DataFrame:
     """Keep the minute table current as hourly reading batches arrive (late and repeated rows merged)."""
     prepare(spark)
     readings = read_table(spark, base_dir, "readings")
-    return merge_readings_in_batches(spark, readings, run_dir(spark, "readings_incremental_merge"), batch_hours)
+    return merge_readings_in_batches(spark, readings, run_dir(spark, "readings_incremental_merge"),
+                                     batch_hours, batches_per_merge)
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, schema, files_per_batch: int = 1):

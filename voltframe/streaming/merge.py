@@ -123,9 +123,11 @@ def merge_readings(batch: DataFrame, state_dir: str, lateness_days: float = 3.0,
     union = _stored(spark, kept_path, staged, periods).unionByName(staged)
     kept = union.groupBy("meter_id", "ts").agg(F.min_by(F.struct(*[c for c in KEPT_COLUMNS if c not in
                                                                    ("meter_id", "ts")]), "seq").alias("_k"))
-    kept = materialize(kept.select("meter_id", "ts", "_k.*").select(*KEPT_COLUMNS))
-    _overwrite_partitions(kept, kept_path)
-    minutes = kept.groupBy("meter_id", floor_minute(F.col("ts")).alias("ts"), "period").agg(
+    # Dynamic partition overwrite stages the new files and swaps only the touched
+    # partitions at commit, so the stored rows read above stay intact until then.
+    _overwrite_partitions(kept.select("meter_id", "ts", "_k.*").select(*KEPT_COLUMNS), kept_path)
+    fresh = spark.read.parquet(kept_path).where(F.col("period").isin(periods))
+    minutes = fresh.groupBy("meter_id", floor_minute(F.col("ts")).alias("ts"), "period").agg(
         F.avg("watts_value").alias("watts"), F.count(F.lit(1)).alias("n_readings"))
     _overwrite_partitions(minutes.select("meter_id", "ts", "watts", "n_readings", "period"), minutes_path)
     prev = marker.get("max_ts")
