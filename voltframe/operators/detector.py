@@ -14,7 +14,6 @@ from voltframe.functions.appliance import ON_WATTS, DEFAULT_ON_WATTS, appliance_
 from voltframe.functions.watts import nan_to_null
 from voltframe.operators.align import channel_minutes
 from voltframe.operators.catalog import meter_selection
-from voltframe.operators.features import on_label
 
 SCORE_KEY = ["site_meter_id", "ts", "appliance"]
 
@@ -69,5 +68,3 @@ def scored_minutes(latest: DataFrame, truth: DataFrame, limits: dict[str, float]
     return joined.select(*SCORE_KEY, "proba",
                          F.when(hit, F.lit(1)).otherwise(F.lit(0)).alias("label"), "truth_w")
 
-
-__all__ = ["latest_scores", "detector_decisions", "truth_minutes", "scored_minutes", "on_label", "decide"]

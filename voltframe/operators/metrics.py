@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltframe.functions.metrics import accuracy, ratio, with_prf
+from voltframe.functions.metrics import accuracy, with_prf
 
 
 def confusion_counts(df: DataFrame, by, label: str = "label", pred: str = "pred_on") -> DataFrame:
@@ -174,6 +174,3 @@ def regression_metrics(df: DataFrame, by, truth: str, pred: str) -> DataFrame:
           .otherwise(F.lit(1.0) - F.col("_sse") / F.col("_sst")))
     return agg.select(*by, "n_test", r2.alias("r2"), "mae")
 
-
-__all__ = ["confusion_counts", "confusion_metrics", "roc_auc", "pooled_roc_auc", "binned_roc_auc",
-           "threshold_sweep", "regression_metrics", "ratio"]

@@ -8,7 +8,7 @@ pooled AUC uses a two-level prefix sum so no task holds a whole appliance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.appliance import (DEFAULT_RECALL_TARGET, DETECTED, RECALL_TARGETS, appliance_key,
@@ -18,6 +18,7 @@ from voltframe.functions.metrics import f1, precision, ratio, recall, with_prf
 from voltframe.functions.timeutil import floor_minute
 from voltframe.functions.watts import coerce_watts
 from voltframe.operators import detector as dt
+from voltframe.operators import features as ft
 from voltframe.operators import metrics as mt
 from voltframe.operators import runs as rn
 from voltframe.operators import thresholds as th
@@ -25,7 +26,7 @@ from voltframe.operators.catalog import appliance_catalog, meter_selection, site
 from voltframe.operators.readings import dedup_readings, minute_bins
 from voltframe.plans import detector_sql as d
 from voltframe.plans import shared_sql as q
-from voltframe.plans.features_sql import best_at_recall_cte, grid_literal, sweep_cte
+from voltframe.plans.features_sql import best_at_recall_cte, sweep_cte
 from voltframe.plans.ingest import _tables, kettle_pair, write_ordered
 from voltframe.plans.features import quantile_scale_of
 from voltframe.session import materialize, run_dir
@@ -306,7 +307,6 @@ BEST_THRESHOLD_F1_SQL = with_ctes(
 
 def ranked_positives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Truly-ON minutes ranked by falling probability per supply and appliance."""
-    from pyspark.sql import Window
     on = scored(spark, base_dir).where(F.col("label") == 1)
     w = Window.partitionBy(*GROUP).orderBy(F.col("proba").desc(), F.col("ts"))
     return on.select(*GROUP, "ts", "proba", F.row_number().over(w).cast("long").alias("rank"))
@@ -456,7 +456,7 @@ MULTILABEL_REPORT_SQL = with_ctes(
 def _cleaned_scored(spark, base_dir, strict_watts: float | None = None):
     rows = scored(spark, base_dir)
     if strict_watts is not None:
-        rows = rows.withColumn("label", dt.on_label(F.col("truth_w"), strict_watts, strict=True))
+        rows = rows.withColumn("label", ft.on_label(F.col("truth_w"), strict_watts, strict=True))
     clean = cleaned(spark, base_dir).select("site_meter_id", "ts", "appliance", "pred_on_clean")
     return rows.join(clean, ["site_meter_id", "ts", "appliance"])
 
@@ -592,7 +592,7 @@ def decision_timeline(spark: SparkSession, base_dir: str, threshold: float | Non
     joined = pair.join(_kettle_scores(spark, base_dir), ["site_meter_id", "ts"]).join(scale, "site_meter_id")
     return joined.select("site_meter_id", "ts", (F.col("mains_w") / F.col("scale")).alias("mains_scaled"),
                          F.col("target_w").alias("kettle_w"), "proba",
-                         dt.on_label(F.col("target_w"), 10.0, strict=True).alias("true_on"),
+                         ft.on_label(F.col("target_w"), 10.0, strict=True).alias("true_on"),
                          dt.decide(F.col("proba"), F.lit(float(threshold))).alias("pred_on"))
 
 
@@ -606,5 +606,3 @@ DECISION_TIMELINE_SQL = with_ctes(
        CASE WHEN l.proba >= 0.5 THEN 1 ELSE 0 END AS pred_on
     FROM kpair k JOIN latest l ON l.site_meter_id = k.site_meter_id AND l.ts = k.ts AND l.appliance = 'kettle'
     JOIN sc ON sc.site_meter_id = k.site_meter_id""")
-
-__all__ = ["grid_literal"]
