@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.appliance import DETECTED, appliance_key
 from voltframe.functions.timeutil import add_days
 from voltframe.operators.catalog import meter_selection, site_meters, target_appliance
-from voltframe.operators.readings import dedup_readings, densify, minute_bins
+from voltframe.operators.readings import MINUTE_FIELDS, dedup_readings, densify, minute_bins
 
 MAINS = "mains"
 
@@ -28,7 +28,7 @@ def channel_minutes(readings: DataFrame, channels: DataFrame) -> DataFrame:
     """
     extra = tuple(c for c in channels.columns if c not in ("meter_id",))
     chosen = readings.join(channels, "meter_id")
-    kept = dedup_readings(chosen, carry=extra)
+    kept = dedup_readings(chosen, carry=extra, fields=MINUTE_FIELDS)
     return minute_bins(kept, ["site_meter_id", "meter_id"],
                        carry=tuple(c for c in extra if c != "site_meter_id"))
 

@@ -18,14 +18,19 @@ from voltframe.functions.watts import coerce_watts
 READING_COLUMNS = ["meter_id", "building_id", "ts", "watts", "seq", "received_at"]
 
 
-def dedup_readings(readings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+MINUTE_FIELDS = ("building_id", "watts", "seq")
+
+
+def dedup_readings(readings: DataFrame, carry: tuple[str, ...] = (),
+                   fields: tuple[str, ...] = ("building_id", "watts", "seq", "received_at")) -> DataFrame:
     """Keep the first-sent reading (smallest ``seq``) per meter and timestamp.
 
     Exact copies share a ``seq`` and collapse.  De-duplication comes before
     parsing: a junk first value wins over a valid later one.  ``carry`` names
-    extra columns that depend on the meter only (such as ``site_meter_id``).
+    extra columns that depend on the meter only (such as ``site_meter_id``);
+    ``fields`` the reading columns to keep (fewer columns, smaller scan and shuffle).
     """
-    keep = ["building_id", "watts", "seq", "received_at", *carry]
+    keep = [*fields, *carry]
     kept = readings.groupBy("meter_id", "ts").agg(
         F.min_by(F.struct(*keep), F.col("seq")).alias("_r"))
     return kept.select("meter_id", "ts", *[F.col(f"_r.{c}").alias(c) for c in keep])
@@ -89,7 +94,7 @@ def densify(df: DataFrame, keys: list[str], values: list[str], zero: list[str] =
 
 def minute_means(readings: DataFrame) -> DataFrame:
     """One-minute mean power of every meter, empty minutes inside its span included."""
-    kept = dedup_readings(readings)
+    kept = dedup_readings(readings, fields=MINUTE_FIELDS)
     minutes = minute_bins(kept, ["meter_id"])
     return minutes.select("meter_id", "building_id", "ts", "watts", "n_readings")
 

@@ -131,7 +131,8 @@ def minute_truth_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kettle truth readings and every kettle score row joined on supply and UTC minute."""
     t = _tables(spark, base_dir)
     kettle = meter_selection(appliance_catalog(t.meters), ["kettle"]).select("meter_id", "site_meter_id")
-    truth = dedup_readings(t.readings.join(kettle, "meter_id"), carry=("site_meter_id",)).select(
+    truth = dedup_readings(t.readings.join(kettle, "meter_id"), carry=("site_meter_id",),
+                           fields=("watts", "seq")).select(
         "site_meter_id", floor_minute(F.col("ts")).alias("minute"), F.col("ts").alias("truth_ts"),
         coerce_watts(F.col("watts")).alias("watts"))
     preds = (t.detector_scores.where(appliance_name(F.col("appliance")) == "kettle")
@@ -173,7 +174,8 @@ def prediction_input_check(spark: SparkSession, base_dir: str) -> DataFrame:
     require_columns(readings, scores)
     catalog = appliance_catalog(t.meters)
     children = catalog.where(~F.col("is_site")).select("meter_id", "site_meter_id")
-    kept = dedup_readings(readings.join(children, "meter_id"), carry=("site_meter_id",))
+    kept = dedup_readings(readings.join(children, "meter_id"), carry=("site_meter_id",),
+                          fields=("building_id", "watts", "seq"))
     truth_minutes = minute_bins(kept, ["meter_id"], carry=("site_meter_id",)).select("site_meter_id", "ts").distinct()
     score_minutes = scores.select("site_meter_id", "ts").distinct()
     shared = (truth_minutes.join(score_minutes, ["site_meter_id", "ts"])
@@ -511,7 +513,7 @@ DETECTOR_EVALUATION_SQL = with_ctes(
 
 def _site_mains(t, catalog) -> DataFrame:
     sites = site_meters(catalog).select(F.col("site_meter_id").alias("meter_id"))
-    kept = dedup_readings(t.readings.join(sites, "meter_id"))
+    kept = dedup_readings(t.readings.join(sites, "meter_id"), fields=("building_id", "watts", "seq"))
     return minute_bins(kept, ["meter_id"]).select(
         F.col("meter_id").alias("site_meter_id"), "ts", F.col("watts").alias("mains_w"))
 

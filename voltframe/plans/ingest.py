@@ -123,7 +123,7 @@ def time_slice(spark: SparkSession, base_dir: str, offset_days: float = 0.0,
     """Minute rows of each supply's meters within the span from its first mains reading."""
     t = _tables(spark, base_dir)
     catalog = cat.appliance_catalog(t.meters)
-    kept = rd.dedup_readings(t.readings)
+    kept = rd.dedup_readings(t.readings, fields=rd.MINUTE_FIELDS)
     minutes = rd.minute_bins(kept, ["meter_id"])
     return al.time_slice(minutes, catalog, offset_days, length_days)
 
@@ -137,7 +137,7 @@ def gap_fill(spark: SparkSession, base_dir: str, limit: int = 2) -> DataFrame:
     """Site meters' dense minute series with gaps of up to ``limit`` minutes filled forward."""
     t = _tables(spark, base_dir)
     sites = cat.site_meters(cat.appliance_catalog(t.meters)).select(F.col("site_meter_id").alias("meter_id"))
-    kept = rd.dedup_readings(t.readings.join(sites, "meter_id"))
+    kept = rd.dedup_readings(t.readings.join(sites, "meter_id"), fields=rd.MINUTE_FIELDS)
     minutes = rd.minute_bins(kept, ["meter_id"])
     return al.gap_fill(minutes, limit)
 
@@ -212,7 +212,7 @@ MULTI_TABLE_SQL = with_ctes(*q.ALIGNED_MULTI, "SELECT * FROM multi")
 def utc_timestamp_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Render kept readings' times as zone-aware text (junk every 97th seq) and parse back to UTC."""
     t = _tables(spark, base_dir)
-    kept = rd.dedup_readings(t.readings).select("seq", "ts", "building_id")
+    kept = rd.dedup_readings(t.readings, fields=("building_id", "seq")).select("seq", "ts", "building_id")
     zones = t.buildings.select("building_id", "timezone")
     text = F.when(F.col("seq") % 97 == 0, F.lit("junk")).otherwise(zoned_text(F.col("ts"), F.col("timezone")))
     return (kept.join(zones, "building_id").select("seq", "ts", text.alias("text"))
