@@ -310,3 +310,21 @@ def test_nan_is_not_on(spark):
     df = spark.createDataFrame([(float("nan"),)], "x double")
     assert df.select(ft.on_label(F.col("x"), 10)).first()[0] == 0
     assert math.isnan(df.first().x)
+
+
+def test_auc_bucket_count_grows_with_rows():
+    assert mt.auc_buckets(0) == 64
+    assert mt.auc_buckets(64 * mt.BUCKET_ROWS) == 64
+    assert mt.auc_buckets(1000 * mt.BUCKET_ROWS + 1) == 1001
+    assert mt.auc_buckets(10**15) == mt.MAX_BUCKETS
+
+
+def test_pooled_auc_default_buckets_match_brute_force(spark):
+    rng = random.Random(5)
+    rows = [("a", rng.choice([0.1, 0.2, 0.35, 0.5, 0.5, 0.9]), rng.randint(0, 1)) for _ in range(300)]
+    rows += [("a", 0.5, 1), ("a", 0.5, 0)]
+    df = spark.createDataFrame(rows, "appliance string, proba double, label int")
+    pos = [p for _, p, y in rows if y == 1]
+    neg = [p for _, p, y in rows if y == 0]
+    brute = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    assert mt.pooled_roc_auc(df, ["appliance"]).first().auc == pytest.approx(brute, abs=1e-12)

@@ -84,16 +84,36 @@ def _bucket_of(bounds, value, n_bounds: int):
     return k1 * block + k2
 
 
+BUCKET_ROWS = 2_000_000
+MAX_BUCKETS = 4096
+
+
+def auc_buckets(rows: int, bucket_rows: int = BUCKET_ROWS) -> int:
+    """Bucket count that keeps about ``bucket_rows`` distinct scores per window task.
+
+    ``rows`` bounds the distinct scores of the largest group.  At least 64
+    buckets; at most ``MAX_BUCKETS`` (beyond about 8 billion distinct scores
+    in one group, buckets grow past ``bucket_rows`` and the windows spill).
+    """
+    return int(min(MAX_BUCKETS, max(64, -(-rows // bucket_rows))))
+
+
 def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
-                   buckets: int = 64, accuracy: int = 1000) -> DataFrame:
+                   buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
     """Exact AUC of large groups via a two-level prefix sum.
 
     Distinct scores are cut into about ``buckets`` ranges at approximate
     quantiles (so buckets hold similar numbers of distinct values).  Negatives
     below a score = negatives of all lower buckets (a tiny window over bucket
     totals) + negatives below it within its own bucket (a window partitioned
-    by group and bucket).
+    by group and bucket).  By default the bucket count grows with the input
+    rows (see ``auc_buckets``), so no bucket task grows with the data; the
+    count is one pass over the input, which callers have usually checkpointed.
     """
+    if buckets is None:
+        buckets = auc_buckets(df.count())
+    if accuracy is None:
+        accuracy = max(1000, 16 * buckets)
     d = _distinct_scores(df, by, score, label)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = d.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("_bounds"))
