@@ -79,9 +79,16 @@ def _touched(batch: DataFrame, col: str = "period") -> list:
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    """Replace the touched ``period`` partitions of the table at ``path``.
+
+    The rebalance hint groups rows by period before the write, so each
+    period is written by few tasks into few files (not one small file per
+    task and period); adaptive execution still splits an oversized period
+    into several tasks of the advisory size.
+    """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy("period").parquet(path)
+    df.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
 
 
 def _stored(spark, path, schema_df: DataFrame, periods) -> DataFrame:
