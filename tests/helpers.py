@@ -66,10 +66,23 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     a, e = normalize(actual, digits), normalize(expected, digits)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
-        if x != y:
-            diffs = [(c, p, r) for c, p, r in zip(actual.columns, x, y) if p != r]
+        diffs = [(c, p, r) for c, p, r in zip(actual.columns, x, y) if not _same(p, r, digits)]
+        if diffs:
             raise AssertionError(f"row {i} differs: {diffs}\nactual {x}\nexpected {y}")
 
 
+def _same(p, r, digits: int) -> bool:
+    """Equal, or floats within one unit of the last compared digit.
+
+    Two sums of the same numbers in different orders can land on either side
+    of a rounding boundary; their rounded values then differ by one unit.
+    """
+    if isinstance(p, float) and isinstance(r, float):
+        return abs(p - r) <= 1.000001 * 10.0 ** -digits
+    if isinstance(p, tuple) and isinstance(r, tuple) and len(p) == len(r):
+        return all(_same(u, v, digits) for u, v in zip(p, r))
+    return p == r
+
+
 def to_pandas(df) -> pd.DataFrame:
     return df.toPandas()
