@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltframe.models import kernels
 from voltframe.models.concurrent import fit_each
 from voltframe.models.pooled_logistic import balanced_weights, fit_pooled_logistic, probability
+from voltframe.plans.pooled_models import logistic_test_predictions
 
 
 def _rows(seed=7):
@@ -80,3 +81,12 @@ def test_fit_each_keeps_key_order(spark):
     df = spark.range(100)
     got = fit_each(spark, [3, 1, 2], lambda k: df.where(F.col("id") % 4 == k).count())
     assert got == [25, 25, 25]
+
+
+def test_no_fit_ready_appliance_gives_empty_predictions(spark):
+    rows = spark.createDataFrame([(1, None, "kettle", "train", 0, [0.0])],
+                                 "site_meter_id bigint, ts timestamp, appliance string, split string, label int, "
+                                 "features array<double>")
+    out = logistic_test_predictions(rows, 1, [])
+    assert out.count() == 0
+    assert out.columns == ["site_meter_id", "ts", "appliance", "label", "proba"]
