@@ -86,9 +86,8 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
     task and period); adaptive execution still splits an oversized period
     into several tasks of the advisory size.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
+    (df.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period").parquet(path))
 
 
 def _stored(spark, path, schema_df: DataFrame, periods) -> DataFrame:
