@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.llm import linededup, mixing, packing, quality, simhash
+from voltframe.llm import hnsw, linededup, mixing, packing, pii, quality, secrets, simhash, urlfilter
+from voltframe.llm.spans import listing
 from voltframe.llm.tables import keep, read
+from voltframe.llm.urlfilter import Rule
 
 
 def tokenizer_path() -> str:
@@ -52,3 +54,47 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in sequences of at most 2048 tokens."""
     pieces = packing.pack(read(spark, folder, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _counts(spans: Column, kinds: list[str]) -> list[Column]:
+    """How many spans of each rank there are, named after the rank's kind."""
+    ranks = F.transform(spans, lambda s: s["rank"])
+    return [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(kinds)]
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts, places and a digest of those found by the base rules."""
+    kinds, by = [rule.kind for rule in secrets.BASE_RULES], ("start", "rank")
+    found = secrets.scan(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["rank"] < len(kinds))
+    return found.select("row.doc_id", *_counts(F.col("spans"), kinds), F.sha2(listing(base, by), 256).alias("base_sha256"), listing(F.col("spans"), by).alias("spans"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts, places and a digest of those of strict formats."""
+    kinds, by = [kind for kind, _, _ in pii.STRICT], ("rank", "start")
+    found = pii.detect(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["rank"] < len(kinds))
+    return found.select("doc_id", *_counts(F.col("spans"), kinds), F.sha2(listing(base, by), 256).alias("base_sha256"), listing(F.col("spans"), by).alias("spans"))
+
+
+#: Which parts of the crawl to take or leave.
+URL_RULES = (
+    Rule("com/", "allow"),
+    Rule("example.com/en/", "block"),
+    Rule("www.example.com/en/", "allow"),
+    Rule("net/es/", "block"),
+    Rule("net/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url may be used, and the listed rule that says so."""
+    judged = urlfilter.judge(read(spark, folder, "pages"), URL_RULES + urlfilter.PATTERN_RULES)
+    return judged.select("row.page_id", "host", "path", F.when(F.col("tier") == 1, F.col("rule")).alias("rule"), "verdict")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    table = read(spark, folder, "embeddings")
+    return hnsw.neighbours(table, table.where("vec_id % 50 = 0"))
