@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.llm import hnsw, linededup, mixing, packing, pii, quality, secrets, simhash, urlfilter
+from voltframe.llm import bm25, hnsw, linededup, mixing, packing, pii, quality, secrets, simhash, urlfilter
 from voltframe.llm.spans import listing
 from voltframe.llm.tables import keep, read
 from voltframe.llm.urlfilter import Rule
@@ -24,6 +24,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the whole text of every fiftieth one."""
+    docs = read(spark, folder, "documents")
+    return bm25.top_documents(docs, docs.where("doc_id % 50 = 0"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix takes."""
     found = mixing.copies(read(spark, folder, "documents"))
