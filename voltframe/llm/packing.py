@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 #: Columns of a piece: its document, place there, and place in a sequence.
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, length long, ids binary"
 _SPACE = re.compile(r"[ \n\t\r]+")
-#: Words whose ids a worker remembers before it starts anew; some 80 MB.
-_KNOWN_WORDS = 400_000
+_NOT_SPACE = re.compile("[\x1c-\x1f]")  # white space to str.split, signs to tokenizers
+#: Byte-level BPE writes each byte as a visible sign: itself, or the next free one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BYTE_SIGNS[32] = 32  # parts words here
+#: Words whose ids a worker remembers before it starts anew; some 200 MB.
+_KNOWN_WORDS = 1_000_000
 
 
 class Packer:
@@ -90,23 +97,52 @@ class Packer:
 class WordEncoder:
     """Token ids of texts, remembering those of words seen before.
 
-    Fit for tokenizers that drop white space and never join what it parts, such as
-    BPE with word ends: a text's ids are then those of its words in a row.
+    Fit for BPE with word ends, white space dropped, lower case, and letters parted
+    from other signs: a text's ids are then those of its words in a row.
     """
 
     def __init__(self, path: str):
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)  # whether a token ends a word
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def __call__(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        split = [_SPACE.split(t) for t in texts]
+        split = [_words(t) for t in texts]
         if len(self.known) > _KNOWN_WORDS:
             self.known = {}
+        self._learn({w for words in split for w in words}.difference(self.known))
+        end, get = np.array([end_id], dtype="<u4").tobytes(), self.known.__getitem__
+        return [np.frombuffer(b"".join(map(get, words)) + end, dtype="<u4") for words in split]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``; those of letters alone need no more than the BPE itself."""
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        stopped = [w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()]
+        words = words.difference(stopped).union(w[:-1] for w in stopped).difference(known) | {",", "."}
+        plain = [w for w in words if w.isalpha() and w == w.lower()]
+        signs = " ".join(plain).encode().decode("latin-1").translate(_BYTE_SIGNS)
+        ids = np.array(self.letters.encode(signs, add_special_tokens=False).ids, dtype="<u4")
+        ends, data = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist(), ids.tobytes()
+        known.update(zip(plain, (data[a:b] for a, b in zip([0, *ends], ends))))
+        others = list(words.difference(plain))
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in words]) + end, dtype="<u4") for words in split]
+        for word in stopped:
+            known[word] = known[word[:-1]] + known[word[-1]]
+
+
+def _words(text: str) -> list[str]:
+    """The text's words, in lower case if that is what the tokenizer would make of them.
+
+    It composes accents first and lowers each letter by itself, which differs for a
+    final sigma and for letters that only compose in lower case.
+    """
+    lower = text.lower()
+    if "\u03a3" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower):
+        text = lower
+    return text.split() if text.isprintable() or not _NOT_SPACE.search(text) else _SPACE.split(text)
 
 
 @functools.cache

@@ -1,6 +1,6 @@
 """A text quality classifier on random-indexing word vectors.
 
-Each word has a sparse random vector. A word's context vector is the sum of its
+Each word has a sparse random vector, part of which its shape gives. A word's context vector is the sum of its
 neighbours' random vectors over the training texts. A document is described by
 the mean and spread of its words' context vectors and by how far they move from
 word to word. A two-layer network scores that, and a temperature fitted on texts
@@ -22,16 +22,20 @@ from pyspark.sql import functions as F
 
 #: Training texts at most, words with vectors of their own at most, and numbers in a vector.
 SAMPLE_TEXTS, WORDS, DIMS = 20_000, 8_192, 64
-HIDDEN, PASSES, BATCH, RATE = 32, 60, 128, 2e-3
-_SHAPES = ((re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_]+"), "A"), (re.compile(r"\d+"), "0"))
+HIDDEN, PASSES, LEAST_STEPS, BATCH, RATE = 32, 60, 1_500, 128, 2e-3
+#: Words need so many texts for a vector of their own, or else texts seen in training would look unlike others.
+LEAST_TEXTS = 3
+_RUNS = re.compile(r"([^\W\d_]+)|\d+")
 _KNOWN_WORDS = 300_000
 
 
 def shape(word: str) -> str:
-    """A rare word's stand-in: its letter and digit runs as one sign each, other signs as they are, 12 at most."""
-    for pattern, sign in _SHAPES:
-        word = pattern.sub(lambda m, sign=sign: f"\0{sign}", word)
-    return "\0" + word[:24]
+    """A rare word's stand-in: its letter and digit runs as one sign each, other signs as they are, 24 at most."""
+
+    def sign(run: re.Match) -> str:
+        return "0" if not run[1] else "A" if run[1].isupper() else "a"
+
+    return "\0" + _RUNS.sub(sign, word)[:24]
 
 
 @dataclass
@@ -52,11 +56,12 @@ class Vocabulary:
 
 
 def random_vectors(words: list[str]) -> np.ndarray:
-    """Each word's own vector, with eight entries of plus or minus one, from its hash."""
+    """A sparse vector from each word's hash plus one from its shape's, so that words of a shape are somewhat alike."""
     table = np.zeros((len(words) + 1, DIMS), dtype=np.float32)
     for row, word in enumerate([*words, ""]):
-        draw = np.random.default_rng(zlib.crc32(word.encode()))
-        table[row, draw.choice(DIMS, 8, replace=False)] = draw.choice([-1, 1], 8)
+        for text in {word, word if word[:1] == "\0" else shape(word)}:
+            draw = np.random.default_rng(zlib.crc32(text.encode()))
+            table[row, draw.choice(DIMS, 8, replace=False)] += draw.choice([-1, 1], 8)
     return table
 
 
@@ -96,11 +101,11 @@ class Model:
 
 def word_table(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """The most frequent words and shapes of ``texts`` with their context vectors, each of length one."""
-    raw = texts.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''").groupBy("word").count()
+    raw = texts.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).where("word <> ''").groupBy("word").count()
     # Shapes are counted over distinct words, so that each word is looked at once.
     shapes = raw.select(F.pandas_udf(lambda w: w.map(shape), "string")("word").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
     top = lambda counted: counted.orderBy(F.desc("count"), "word").limit(WORDS // 2)
-    words = [r["word"] for r in top(raw).union(top(shapes)).collect()]
+    words = [r["word"] for r in top(raw.where(F.col("count") >= LEAST_TEXTS)).union(top(shapes)).collect()]
     own, rows = random_vectors(words), {w: i for i, w in enumerate(words)}
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +129,11 @@ def word_table(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 
     schema = "start long, sums binary"
     parts = texts.mapInArrow(contexts, schema).groupBy("start").applyInPandas(add, schema).orderBy("start").collect()
-    vectors = np.frombuffer(b"".join(bytes(p["sums"]) for p in parts), "<f4").reshape(-1, DIMS) if parts else own
+    vectors = np.frombuffer(b"".join(bytes(p["sums"]) for p in parts), "<f4").reshape(-1, DIMS).copy() if parts else own
+    # A shape stands in for words not seen here, so it also gets the contexts of those that were.
+    listed = [(i, rows[form]) for i, w in enumerate(words) if w[0] != "\0" and (form := shape(w)) in rows]
+    for word, form in listed:
+        vectors[form] += vectors[word]
     return words, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -153,11 +162,11 @@ def fit(texts: DataFrame) -> Model:
 def _train(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """Weights of the two layers, by Adam on the log loss; the same rows give the same weights."""
     draw = np.random.default_rng(7)
-    layers = [draw.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), draw.normal(0, 0.1, HIDDEN), np.zeros(1)]
+    layers = [draw.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
     layers = [w.astype(np.float32) for w in layers]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in layers]
     step = 0
-    for _ in range(PASSES):
+    for _ in range(max(PASSES, LEAST_STEPS // max(1, -(-len(y) // BATCH)))):
         order = draw.permutation(len(y))
         for start in range(0, len(y), BATCH):
             step += 1
