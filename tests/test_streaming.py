@@ -1,10 +1,26 @@
-"""Stream state survives a restart: rerunning with the same checkpoint changes nothing."""
+"""Merges of arriving rows: nothing is lost or counted twice, however the rows are cut into batches."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from tests.helpers import assert_same_rows, data_dir, run_sql
 from voltframe.session import run_dir
+from voltframe.sources.tables import DETECTOR_SCORES_SCHEMA, READINGS_SCHEMA, read_table
 from voltframe.streaming import jobs
+from voltframe.streaming import merge as mg
+
+DAY = dt.datetime(2024, 5, 10)
+
+
+def reading(seq, minutes, received, watts="100"):
+    return (1, 10, DAY + dt.timedelta(minutes=minutes), watts, seq, DAY + dt.timedelta(minutes=received))
+
+
+def score(minutes, proba, site=1):
+    ts = DAY + dt.timedelta(minutes=minutes)
+    return (site, 10, ts, "kettle", proba, "v1", ts)
 
 
 def test_score_stream_restart_is_idempotent(spark):
@@ -18,15 +34,58 @@ def test_score_stream_restart_is_idempotent(spark):
 
 
 def test_incremental_merge_resumes_without_double_counting(spark):
-    from voltframe.sources.tables import read_table
-    from voltframe.streaming import merge as mg
     base = data_dir("sf0.001")
     readings = read_table(spark, base, "readings")
     state = run_dir(spark, "test_resume")
-    batches = jobs.arrival_batches(readings, 6)
-    first_half = readings.where(readings.received_at.cast("long") < batches[len(batches) // 2])
+    batches = list(jobs.arrival_batches(readings, 6))
+    first_half = readings.where(readings.received_at.cast("long") < batches[len(batches) // 2] + 3000)
     jobs.merge_readings_in_batches(spark, first_half, state, 6)
     # The same batch applied again must not change the table.
     mg.merge_readings(first_half, state)
     done = jobs.merge_readings_in_batches(spark, readings, state, 6).toPandas()
     assert_same_rows(done, run_sql(base, jobs.READINGS_INCREMENTAL_MERGE_SQL))
+
+
+def test_late_readings_and_those_of_a_filling_hour_are_merged(spark):
+    state = run_dir(spark, "test_late")
+    rows = [reading(1, 0, 5), reading(2, 60 * 24 * 9, 60 * 24 * 9)]
+    jobs.merge_readings_in_batches(spark, spark.createDataFrame(rows, READINGS_SCHEMA), state)
+    rows += [reading(3, 1, 60 * 24 * 9 + 20), reading(4, 2, 30)]  # nine days late; later within a merged hour
+    table = jobs.merge_readings_in_batches(spark, spark.createDataFrame(rows, READINGS_SCHEMA), state)
+    assert table.count() == 4
+    assert mg.read_marker(spark, state)["last_received_at"].startswith("2024-05-19 00:20")
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    path = os.path.join(tmp_path, "readings.parquet")
+    rows = [reading(i, i, i) for i in range(30)]
+    for start in range(0, 30, 10):
+        spark.createDataFrame(rows[start:start + 10], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    state = run_dir(spark, "test_folder")
+    assert jobs.stream_minute_means(spark, str(tmp_path), state).count() == 30
+    spark.createDataFrame([reading(40, 40, 40)], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    assert jobs.stream_minute_means(spark, str(tmp_path), state).count() == 31
+
+
+def clean_in_batches(spark, batches, min_len=2):
+    state = run_dir(spark, "test_cleaning")
+    for batch in batches:
+        touched = mg.merge_scores(spark.createDataFrame(batch, DETECTOR_SCORES_SCHEMA), state)
+        mg.refresh_cleaning(spark, state, touched, min_len=min_len)
+    return {(r["site_meter_id"], r["ts"]): r["pred_on_clean"] for r in mg.cleaned_table(spark, state).collect()}
+
+
+def test_runs_across_midnight_don_t_depend_on_batches(spark):
+    before, after = [score(1438, 0.1), score(1439, 0.9)], [score(1440, 0.9), score(1441, 0.1)]
+    expected = clean_in_batches(spark, [before + after])
+    assert sum(expected.values()) == 2
+    assert clean_in_batches(spark, [before, after]) == expected
+    assert clean_in_batches(spark, [after, before]) == expected
+
+
+def test_runs_across_outages_of_days_don_t_depend_on_batches(spark):
+    other = [score(1440 * d, 0.9, site=2) for d in range(6)]
+    parts = [[score(10, 0.9)], [score(1440 * 3, 0.9)], [score(1440 * 5, 0.9), score(1440 * 5 + 1, 0.2)]]
+    expected = clean_in_batches(spark, [sum(parts, other)], min_len=3)
+    assert sum(expected.values()) == 9
+    assert clean_in_batches(spark, [other, parts[2], parts[0], parts[1]], min_len=3) == expected

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltframe.functions.metrics import accuracy, with_prf
+from voltframe.functions.metrics import accuracy, f1, precision, ratio, recall, with_prf
 
 
 def confusion_counts(df: DataFrame, by, label: str = "label", pred: str = "pred_on") -> DataFrame:
@@ -77,7 +77,7 @@ def _bucket_of(bounds, value, n_bounds: int):
     coarse_idx = list(range(block - 1, n_bounds, block))
     if not coarse_idx:
         return F.size(F.filter(bounds, lambda b: b < value))
-    coarse = F.array(*[F.element_at(bounds, i + 1) for i in coarse_idx])
+    coarse = F.array(*[F.try_element_at(bounds, F.lit(i + 1)) for i in coarse_idx])
     k1 = F.size(F.filter(coarse, lambda b: b < value))
     fine = F.slice(bounds, k1 * block + 1, F.lit(block - 1) if block > 1 else F.lit(1))
     k2 = F.size(F.filter(fine, lambda b: b < value)) if block > 1 else F.lit(0)
@@ -181,7 +181,11 @@ def threshold_sweep(df: DataFrame, by, grid: list[float], score: str = "proba",
 
 
 def regression_metrics(df: DataFrame, by, truth: str, pred: str) -> DataFrame:
-    """R squared against the group mean (1 or 0 for constant truth when exact or not) and MAE."""
+    """R squared against the group mean (1 or 0 for constant truth when exact or not) and MAE.
+
+    Truth is constant if its least and greatest value agree; rounding of the mean
+    makes the sum of squares around it unfit for that test.
+    """
     w_mean = F.avg(F.col(truth)).over(Window.partitionBy(*by))
     staged = df.withColumn("_mean", w_mean)
     err = F.col(truth) - F.col(pred)
@@ -189,8 +193,31 @@ def regression_metrics(df: DataFrame, by, truth: str, pred: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"),
         F.sum(err * err).alias("_sse"),
         F.sum((F.col(truth) - F.col("_mean")) * (F.col(truth) - F.col("_mean"))).alias("_sst"),
+        (F.min(truth) == F.max(truth)).alias("_constant"),
         F.avg(F.abs(err)).alias("mae"))
-    r2 = (F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    r2 = (F.when(F.col("_constant"), F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("_sse") / F.col("_sst")))
     return agg.select(*by, "n_test", r2.alias("r2"), "mae")
 
+
+def class_report(df: DataFrame, by: str, label: str = "label", pred: str = "pred_on") -> DataFrame:
+    """Per group: both classes' precision, recall, F1 and support, macro, weighted and accuracy rows."""
+    c = confusion_counts(df, [by], label, pred)
+    tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
+    n = tn + fp + fn + tp
+    pos, neg = tp + fn, tn + fp
+    p1, r1, f1_1 = precision(tp, fp), recall(tp, fn), f1(tp, fp, fn)
+    p0, r0, f1_0 = precision(tn, fn), recall(tn, fp), f1(tn, fn, fp)
+
+    def row(kind, p, r, f, s):
+        return F.struct(F.lit(kind).alias("row_kind"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"), s.cast("long").alias("support"))
+
+    def weighted(m0, m1):
+        return ratio(m0 * neg + m1 * pos, n)
+
+    entries = [row("0", p0, r0, f1_0, neg), row("1", p1, r1, f1_1, pos),
+               row("macro", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
+               row("weighted", weighted(p0, p1), weighted(r0, r1), weighted(f1_0, f1_1), n),
+               row("accuracy", F.lit(None), F.lit(None), ratio(tp + tn, n), n)]
+    return c.select(by, F.inline(F.array(*entries)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.appliance import (DEFAULT_RECALL_TARGET, DETECTED, RECALL_TARGETS, appliance_key,
                                            appliance_name)
 from voltframe.functions.grid import threshold_grid
-from voltframe.functions.metrics import f1, precision, ratio, recall, with_prf
+from voltframe.functions.metrics import ratio, with_prf
 from voltframe.functions.timeutil import floor_minute
 from voltframe.functions.watts import coerce_watts
 from voltframe.operators import detector as dt
@@ -29,8 +29,9 @@ from voltframe.plans import shared_sql as q
 from voltframe.plans.features_sql import best_at_recall_cte, sweep_cte
 from voltframe.plans.ingest import _tables, kettle_pair, write_ordered
 from voltframe.plans.features import quantile_scale_of
-from voltframe.session import materialize, run_dir
+from voltframe.session import materialize, run_dir, store_dir
 from voltframe.sources import stores
+from voltframe.sources.tables import require_columns
 from voltframe.sql import with_ctes
 
 GROUP = ["site_meter_id", "appliance"]
@@ -62,10 +63,10 @@ def cleaned(spark: SparkSession, base_dir: str, threshold: float = 0.5, min_len:
 def latest_detector_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the current score per supply, minute and appliance as a table and return it.
 
-    Overwriting the same output with the same input gives the same table.
+    Each input folder has one output table, which a rerun replaces.
     """
     latest = current_scores(spark, base_dir)
-    path = run_dir(spark, "latest_detector_scores")
+    path = store_dir(spark, "latest_detector_scores", base_dir)
     latest.write.mode("overwrite").parquet(path)
     return spark.read.schema(latest.schema).parquet(path)
 
@@ -155,23 +156,12 @@ REQUIRED_TRUTH = ("meter_id", "ts", "watts")
 REQUIRED_PREDICTIONS = ("site_meter_id", "ts", "appliance", "proba")
 
 
-class InputCheckError(ValueError):
-    """Raised when evaluation inputs lack required columns."""
-
-
-def require_columns(truth: DataFrame, preds: DataFrame) -> None:
-    """Reject inputs that lack the columns evaluation needs."""
-    missing = [f"truth.{c}" for c in REQUIRED_TRUTH if c not in truth.columns]
-    missing += [f"predictions.{c}" for c in REQUIRED_PREDICTIONS if c not in preds.columns]
-    if missing:
-        raise InputCheckError("missing required columns: " + ", ".join(missing))
-
-
 def prediction_input_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per scored supply: shared minutes and shared appliances with truth, and whether evaluation may run."""
     t = _tables(spark, base_dir)
     readings, scores = t.readings, t.detector_scores
-    require_columns(readings, scores)
+    require_columns(spark, base_dir, "readings", REQUIRED_TRUTH)
+    require_columns(spark, base_dir, "detector_scores", REQUIRED_PREDICTIONS)
     catalog = appliance_catalog(t.meters)
     children = catalog.where(~F.col("is_site")).select("meter_id", "site_meter_id")
     kept = dedup_readings(readings.join(children, "meter_id"), carry=("site_meter_id",),
@@ -359,25 +349,7 @@ PER_LABEL_THRESHOLDS_SQL = with_ctes(
 def binary_report(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per appliance: both classes' precision, recall, F1 and support, macro, weighted and accuracy rows."""
     rows = scored(spark, base_dir).withColumn("pred_on", dt.decide(F.col("proba"), F.lit(float(threshold))))
-    c = mt.confusion_counts(rows, ["appliance"])
-    tn, fp, fn, tp = (F.col(x) for x in ("tn", "fp", "fn", "tp"))
-    n = tn + fp + fn + tp
-    pos, neg = tp + fn, tn + fp
-    p1, r1, f1_1 = precision(tp, fp), recall(tp, fn), f1(tp, fp, fn)
-    p0, r0, f1_0 = precision(tn, fn), recall(tn, fp), f1(tn, fn, fp)
-
-    def row(kind, p, r, f, s):
-        return F.struct(F.lit(kind).alias("row_kind"), p.cast("double").alias("precision"),
-                        r.cast("double").alias("recall"), f.cast("double").alias("f1"), s.cast("long").alias("support"))
-
-    def weighted(m0, m1):
-        return ratio(m0 * neg + m1 * pos, n)
-
-    entries = [row("0", p0, r0, f1_0, neg), row("1", p1, r1, f1_1, pos),
-               row("macro", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
-               row("weighted", weighted(p0, p1), weighted(r0, r1), weighted(f1_0, f1_1), n),
-               row("accuracy", F.lit(None), F.lit(None), ratio(tp + tn, n), n)]
-    return c.select("appliance", F.inline(F.array(*entries)))
+    return mt.class_report(rows, "appliance")
 
 
 BINARY_REPORT_SQL = with_ctes(
@@ -569,7 +541,7 @@ def probability_trace(spark: SparkSession, base_dir: str, threshold: float = 0.5
     pair = kettle_pair(spark, base_dir)
     joined = pair.join(_kettle_scores(spark, base_dir), ["site_meter_id", "ts"])
     return joined.select("site_meter_id", "ts", F.col("target_w").alias("kettle_w"), "proba",
-                         F.lit(float(threshold)).alias("threshold"))
+                         F.lit(float(threshold)).alias("threshold")).orderBy("site_meter_id", "ts")
 
 
 _PAIR_KETTLE_SCORES = (*q.ALIGNED_PAIR, q.KETTLE_PAIR, d.SCORES, d.LATEST)

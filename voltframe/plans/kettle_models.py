@@ -7,11 +7,12 @@ job and evaluates on the supply's test rows with Spark aggregates.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.grid import threshold_grid
-from voltframe.functions.metrics import f1, precision, ratio, recall
 from voltframe.models import per_supply as ps
 from voltframe.operators import features as ft
 from voltframe.operators import metrics as mt
@@ -50,11 +51,12 @@ def _linear_report(rows: DataFrame, fits: DataFrame) -> DataFrame:
         F.first("intercept").alias("intercept"), F.first("coefficients").alias("coefficients"),
         F.count_if(tr).alias("n_train"), F.count_if(~tr).alias("n_test"),
         F.sum(F.when(~tr, err * err)).alias("_sse"), F.sum(F.when(~tr, dev * dev)).alias("_sst"),
+        (F.min(F.when(~tr, F.col("target_w"))) == F.max(F.when(~tr, F.col("target_w")))).alias("_constant"),
         F.avg(F.when(~tr, F.abs(err))).alias("mae"))
     r2 = (F.when(F.col("n_test") == 0, F.lit(None).cast("double"))
-          .when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+          .when(F.col("_constant"), F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("_sse") / F.col("_sst")))
-    return agg.withColumn("r2", r2).drop("_sse", "_sst")
+    return agg.withColumn("r2", r2).drop("_sse", "_sst", "_constant")
 
 
 def kettle_linear_fit(spark: SparkSession, base_dir: str, train_frac: float = 0.8) -> DataFrame:
@@ -250,21 +252,21 @@ def kettle_store(spark: SparkSession, base_dir: str) -> str:
 
 def deploy_kettle_mlp(spark: SparkSession, base_dir: str, store: str, threshold: float = 0.06,
                       max_iter: int = 500) -> DataFrame:
-    """Fit scaler and network on all rows per supply; store models, then threshold and input path.
+    """Fit scaler and network on all rows per supply; store models, threshold and input path.
 
-    The threshold file is written last: a run stopped earlier leaves no
-    threshold, so readers treat the store as absent and a restart writes
-    everything again from scratch.
+    They are written to a new version folder and become current together at the
+    end: a run stopped earlier leaves the version before it in use.
     """
     rows = kettle_rows(spark, base_dir, "rolling")
-    models = ps.mlp_models(rows, (64, 32), max_iter)
-    model_path = f"{store}/models"
-    models.write.mode("overwrite").parquet(model_path)
-    stored = spark.read.schema(ps.MLP_MODEL_SCHEMA).parquet(model_path)
+    version = f"{store}/{uuid.uuid4().hex}"
+    files = {"models": f"{version}/models", "threshold": f"{version}/threshold"}
+    ps.mlp_models(rows, (64, 32), max_iter).write.parquet(files["models"])
+    stored = spark.read.schema(ps.MLP_MODEL_SCHEMA).parquet(files["models"])
     thr = stored.select(KEY, F.lit(float(threshold)).alias("threshold"))
-    stores.save_thresholds(f"{store}/threshold", thr, source=base_dir)
+    stores.save_thresholds(files["threshold"], thr, source=base_dir)
+    stores.publish(spark, store, files)
     return stored.select(KEY, "n_rows", F.lit(float(threshold)).alias("threshold"),
-                         F.lit(model_path).alias("model_path"))
+                         F.lit(files["models"]).alias("model_path"))
 
 
 def kettle_mlp_deploy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,55 +274,44 @@ def kettle_mlp_deploy(spark: SparkSession, base_dir: str) -> DataFrame:
     return deploy_kettle_mlp(spark, base_dir, kettle_store(spark, base_dir))
 
 
-def _ensure_store(spark, base_dir) -> str:
-    store = kettle_store(spark, base_dir)
-    try:
-        stores.load_thresholds(spark, f"{store}/threshold")
-    except stores.MissingStoreError:
-        deploy_kettle_mlp(spark, base_dir, store).count()
-    return store
-
-
 def score_with_store(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
-    """Probabilities and stored-threshold decisions; fails without a stored threshold."""
-    thresholds = stores.load_thresholds(spark, f"{store}/threshold").select(KEY, "threshold")
-    models = spark.read.schema(ps.MLP_MODEL_SCHEMA).parquet(f"{store}/models")
+    """Probabilities and stored-threshold decisions; fails without a stored model and threshold."""
+    files = stores.published(spark, store)
+    thresholds = stores.load_thresholds(spark, files["threshold"]).select(KEY, "threshold")
+    models = spark.read.schema(ps.MLP_MODEL_SCHEMA).parquet(files["models"])
     scored = ps.mlp_score(rows, models, label="label")
     return scored.join(thresholds, KEY).withColumn("pred_on", decide(F.col("proba"), F.col("threshold")))
 
 
-def kettle_threshold_retune(spark: SparkSession, base_dir: str, min_recall: float = 0.85) -> DataFrame:
-    """Score all rows with the stored model, choose a threshold for 85% recall and overwrite the stored one."""
-    store = _ensure_store(spark, base_dir)
-    rows = kettle_rows(spark, base_dir, "rolling")
-    models = spark.read.schema(ps.MLP_MODEL_SCHEMA).parquet(f"{store}/models")
-    scored = materialize(ps.mlp_score(rows, models, label="label"))
+def retune_threshold(spark: SparkSession, base_dir: str, store: str, min_recall: float = 0.85) -> DataFrame:
+    """Score all rows with the stored model, choose a threshold for ``min_recall`` and store it instead."""
+    scored = materialize(score_with_store(spark, kettle_rows(spark, base_dir, "rolling"), store).drop("threshold"))
     best = materialize(_tuned(scored, threshold_grid((0.01, 0.5, 100)), "recall", min_recall))
-    stores.save_thresholds(f"{store}/threshold", best.select(KEY, "threshold"), source=base_dir)
+    path = f"{store}/{uuid.uuid4().hex}/threshold"
+    stores.save_thresholds(path, best.select(KEY, "threshold"), source=base_dir)
+    stores.publish(spark, store, stores.published(spark, store) | {"threshold": path})
     return best.select(KEY, *CHOICE)
 
 
-def kettle_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_kettle_minutes(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     """Score every aligned minute with the stored model and threshold; write predictions and a report."""
-    store = _ensure_store(spark, base_dir)
-    rows = kettle_rows(spark, base_dir, "rolling")
-    scored = materialize(score_with_store(spark, rows, store))
+    scored = materialize(score_with_store(spark, kettle_rows(spark, base_dir, "rolling"), store))
     out_dir = run_dir(spark, "kettle_batch_scoring")
     preds = scored.select(KEY, "ts", "proba", "pred_on")
     write_ordered(preds, f"{out_dir}/predictions")
-    report = _binary_report(scored)
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/report")
+    mt.class_report(scored, KEY).write.option("header", True).csv(f"{out_dir}/report")
     return preds
 
 
-def _binary_report(scored: DataFrame) -> DataFrame:
-    c = mt.confusion_counts(scored, [KEY])
-    tn, fp, fn, tp = (F.col(x) for x in COUNTS)
-    n, pos, neg = tn + fp + fn + tp, tp + fn, tn + fp
-    rows = [("0", precision(tn, fn), recall(tn, fp), f1(tn, fn, fp), neg),
-            ("1", precision(tp, fp), recall(tp, fn), f1(tp, fp, fn), pos),
-            ("accuracy", F.lit(None), F.lit(None), ratio(tp + tn, n), n)]
-    structs = [F.struct(F.lit(k).alias("row_kind"), p.cast("double").alias("precision"),
-                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
-                        s.cast("long").alias("support")) for k, p, r, f, s in rows]
-    return c.select(KEY, F.inline(F.array(*structs)))
+def kettle_threshold_retune(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deploy the kettle network, then choose its threshold for 85% recall over all rows."""
+    store = kettle_store(spark, base_dir)
+    deploy_kettle_mlp(spark, base_dir, store)
+    return retune_threshold(spark, base_dir, store)
+
+
+def kettle_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deploy the kettle network, then score every aligned minute with it."""
+    store = kettle_store(spark, base_dir)
+    deploy_kettle_mlp(spark, base_dir, store)
+    return score_kettle_minutes(spark, base_dir, store)

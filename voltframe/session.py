@@ -7,7 +7,6 @@ names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,22 +24,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
+    """The shared folder for written tables and checkpoints, as ``spark.checkpoint.dir`` names it.
 
-    Taken from ``spark.checkpoint.dir``.  When the session names none (a
-    local run), a folder under the session's warehouse directory is used and
-    registered as the checkpoint directory, so later ``checkpoint()`` calls
-    land in the same place.
+    A session on one machine that names none gets a folder under its warehouse
+    directory; on a cluster that is an error, since executors might not see it.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    path = context.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = warehouse.rstrip("/") + "/voltframe-shared"
-        spark.sparkContext.setCheckpointDir(path)
-    return _as_path(path)
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/voltframe-shared"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -54,21 +51,6 @@ def store_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{shared_dir(spark)}/{job}/{safe}"
 
 
-def _as_path(path: str) -> str:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path.rstrip("/") if path != "/" else path
-
-
-def local_path(path: str) -> str | None:
-    """The plain file-system path for a ``file:`` or bare path, else None."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    return os.path.abspath(_as_path(path))
-
-
 def materialize(df):
     """Cut lineage once for a result several branches read.
 

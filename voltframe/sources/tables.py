@@ -70,6 +70,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+class MissingColumnsError(ValueError):
+    """Raised when a stored table lacks columns that a job needs."""
+
+
+def require_columns(spark: SparkSession, base_dir: str, name: str, needed: tuple[str, ...]) -> None:
+    """Fail if the files of a table lack ``needed`` columns, which a declared schema would read as nulls."""
+    stored = spark.read.parquet(table_path(base_dir, name)).columns
+    if missing := [c for c in needed if c not in stored]:
+        raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
+
+
 class Tables:
     """The four metering tables of one data folder, read lazily."""
 

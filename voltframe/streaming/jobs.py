@@ -14,55 +14,70 @@ from pyspark.sql import functions as F
 
 from voltframe.plans import detector_sql as _d
 from voltframe.plans import shared_sql as _q
-from voltframe.session import prepare, run_dir
+from voltframe.session import prepare, store_dir
 from voltframe.sources.tables import DETECTOR_SCORES_SCHEMA, READINGS_SCHEMA, read_table, table_path
 from voltframe.sql import with_ctes as _with
 from voltframe.streaming import merge as mg
 
 
-def arrival_batches(readings: DataFrame, batch_hours: float = 1.0) -> list:
-    """Start times of the non-empty arrival windows of ``batch_hours``, in order."""
+def arrival_batches(readings: DataFrame, batch_hours: float = 1.0) -> dict[int, int]:
+    """Number of rows by start time (epoch seconds) of the arrival windows of ``batch_hours``, in order."""
     secs = int(batch_hours * 3600)
     start = (F.floor(F.unix_seconds("received_at") / secs) * secs).alias("b")
-    return [r["b"] for r in readings.select(start).distinct().orderBy("b").collect()]
+    return {r["b"]: r["count"] for r in readings.groupBy(start).count().orderBy("b").collect()}
 
 
 def merge_readings_in_batches(spark: SparkSession, readings: DataFrame, state_dir: str,
                               batch_hours: float = 1.0, batches_per_merge: int = 1) -> DataFrame:
-    """Merge readings in arrival order, resuming after the last merged batch.
+    """Merge readings in arrival order, resuming after what is already merged.
 
-    Arrived batches are committed ``batches_per_merge`` at a time (a catch-up
-    run merges what has arrived since the last commit in fewer, larger
-    transactions).  The merge is order-independent, so the table is the same
-    whatever the batch length or grouping; the marker records the end of the
-    last merged batch.
+    The marker keeps the number of rows of every merged arrival window; a window
+    that has gained rows since is merged again, so rows that come late within an
+    hour aren't lost.  Merging a row twice changes nothing.  A catch-up run may
+    merge ``batches_per_merge`` windows at a time; the table is the same whatever
+    the batch length or grouping.
     """
     secs = int(batch_hours * 3600)
-    done = mg.read_marker(spark, state_dir).get("batch_end")
-    pending = [b for b in arrival_batches(readings, batch_hours) if done is None or b + secs > done]
+    done = mg.read_marker(spark, state_dir).get("windows", {})
+    pending = [(b, n) for b, n in arrival_batches(readings, batch_hours).items() if done.get(f"{b}+{secs}") != n]
     step = max(1, int(batches_per_merge))
     for i in range(0, len(pending), step):
         group = pending[i:i + step]
-        lo, hi = group[0], group[-1] + secs
-        window = (F.unix_seconds("received_at") >= lo) & (F.unix_seconds("received_at") < hi)
-        mg.merge_readings(readings.where(window), state_dir, batch_end=hi)
+        arrived = F.lit(False)
+        for lo, hi in _spans([b for b, _ in group], secs):
+            # Plain comparisons of the column, which Parquet's statistics can answer.
+            arrived |= (F.col("received_at") >= F.timestamp_seconds(F.lit(lo))) & (F.col("received_at") < F.timestamp_seconds(F.lit(hi)))
+        mg.merge_readings(readings.where(arrived), state_dir, windows={f"{b}+{secs}": n for b, n in group})
     return mg.minute_table(spark, state_dir)
 
 
+def _spans(starts: list[int], secs: int) -> list[tuple[int, int]]:
+    """Windows that follow each other, joined into spans."""
+    spans: list[tuple[int, int]] = []
+    for start in starts:
+        if spans and spans[-1][1] == start:
+            spans[-1] = (spans[-1][0], start + secs)
+        else:
+            spans.append((start, start + secs))
+    return spans
+
+
 def readings_incremental_merge(spark: SparkSession, base_dir: str, batch_hours: float = 1.0,
                                batches_per_merge: int = 24) -> DataFrame:
     """Keep the minute table current as hourly reading batches arrive (late and repeated rows merged)."""
     prepare(spark)
     readings = read_table(spark, base_dir, "readings")
-    return merge_readings_in_batches(spark, readings, run_dir(spark, "readings_incremental_merge"),
+    return merge_readings_in_batches(spark, readings, store_dir(spark, "readings_incremental_merge", base_dir),
                                      batch_hours, batches_per_merge)
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, schema, files_per_batch: int = 1):
-    """Stream the table's files from its folder (only files named for the table)."""
-    file_name = table_path(base_dir, name).rsplit("/", 1)[-1]
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", file_name).parquet(base_dir))
+    """Stream the table's files, whether it is a folder of part files or a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", path.getName()).parquet(base_dir)
 
 
 def _run(stream_df: DataFrame, sink, checkpoint: str) -> None:
@@ -71,7 +86,8 @@ def _run(stream_df: DataFrame, sink, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_minute_means(spark: SparkSession, base_dir: str, state_dir: str, lateness_days: float = 3.0) -> DataFrame:
+def stream_minute_means(spark: SparkSession, base_dir: str, state_dir: str,
+                        lateness_days: float | None = None) -> DataFrame:
     """Minute means of readings streamed from the table folder, merged per micro-batch."""
     stream = _stream(spark, base_dir, "readings", READINGS_SCHEMA)
     _run(stream, lambda df, _id: mg.merge_readings(df, state_dir, lateness_days), f"{state_dir}/_checkpoint")
@@ -81,7 +97,7 @@ def stream_minute_means(spark: SparkSession, base_dir: str, state_dir: str, late
 def streaming_minute_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute mean power from the readings stream; late rows update their minute."""
     prepare(spark)
-    return stream_minute_means(spark, base_dir, run_dir(spark, "streaming_minute_means"))
+    return stream_minute_means(spark, base_dir, store_dir(spark, "streaming_minute_means", base_dir))
 
 
 def stream_score_merge(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
@@ -93,7 +109,7 @@ def stream_score_merge(spark: SparkSession, base_dir: str, state_dir: str) -> Da
 def streaming_score_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current detector scores maintained from the score stream, newer emissions replacing older ones."""
     prepare(spark)
-    out = stream_score_merge(spark, base_dir, run_dir(spark, "streaming_score_merge"))
+    out = stream_score_merge(spark, base_dir, store_dir(spark, "streaming_score_merge", base_dir))
     return out.select("site_meter_id", "ts", "appliance", "proba", "model_tag")
 
 
@@ -108,7 +124,7 @@ def stream_run_cleaning(spark: SparkSession, base_dir: str, state_dir: str) -> D
 def streaming_run_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned ON/OFF decisions maintained from the score stream."""
     prepare(spark)
-    return stream_run_cleaning(spark, base_dir, run_dir(spark, "streaming_run_cleaning"))
+    return stream_run_cleaning(spark, base_dir, store_dir(spark, "streaming_run_cleaning", base_dir))
 
 
 # Reference SQL (DuckDB): the final tables after every batch has been merged.

@@ -10,14 +10,13 @@ without double counting.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators import detector as dt
 from voltframe.operators import runs as rn
 from voltframe.session import materialize
+from voltframe.sources.stores import read_note, write_note
 from voltframe.sources.tables import READINGS_SCHEMA
 from voltframe.functions.watts import coerce_watts
 from voltframe.functions.timeutil import floor_minute
@@ -31,47 +30,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (shared storage), replacing it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file through the Hadoop file system; None when absent."""
-    if not _path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def read_marker(spark: SparkSession, state_dir: str) -> dict:
-    text = _read_text(spark, f"{state_dir}/_progress.json")
-    return json.loads(text) if text else {}
+    return read_note(spark, f"{state_dir}/progress") or {}
 
 
 def write_marker(spark: SparkSession, state_dir: str, marker: dict) -> None:
-    _write_text(spark, f"{state_dir}/_progress.json", json.dumps(marker))
+    write_note(spark, f"{state_dir}/progress", marker)
 
 
 def _touched(batch: DataFrame, col: str = "period") -> list:
@@ -98,20 +62,21 @@ def _stored(spark, path, schema_df: DataFrame, periods) -> DataFrame:
 
 # ---------------------------------------------------------------- readings -> minutes
 
-def merge_readings(batch: DataFrame, state_dir: str, lateness_days: float = 3.0,
-                   batch_end: int | None = None) -> None:
+def merge_readings(batch: DataFrame, state_dir: str, lateness_days: float | None = None,
+                   windows: dict[str, int] | None = None) -> None:
     """Upsert raw readings into the kept-readings table and the minute table.
 
     Kept readings: the smallest ``seq`` per meter and timestamp, whichever
     batch held it.  Minutes: mean of valid kept values and count of kept
-    readings, recomputed for every touched hour.  Rows older than the
-    allowed lateness behind the latest event time already merged are
-    dropped.
+    readings, recomputed for every touched hour.  With ``lateness_days``, rows
+    older than that behind the latest event time already merged are dropped;
+    without it, none are.  ``windows`` (rows by arrival window) is added to the
+    progress marker once the batch is merged.
     """
     spark = batch.sparkSession
     marker = read_marker(spark, state_dir)
     rows = batch.select(*READINGS_SCHEMA.fieldNames())
-    if marker.get("max_ts"):
+    if lateness_days is not None and marker.get("max_ts"):
         horizon = F.lit(marker["max_ts"]).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                                                                                  F.lit(lateness_days * 86400))
         rows = rows.where(F.col("ts") >= horizon)
@@ -121,9 +86,9 @@ def merge_readings(batch: DataFrame, state_dir: str, lateness_days: float = 3.0,
     bounds = staged.agg(F.collect_set("period").alias("p"), F.max("ts").alias("t"),
                         F.max("received_at").alias("r")).first()
     periods = list(bounds["p"] or [])
+    marker["windows"] = marker.get("windows", {}) | (windows or {})
     if not periods:
-        if batch_end is not None:
-            write_marker(spark, state_dir, {**marker, "batch_end": batch_end})
+        write_marker(spark, state_dir, marker)
         return
     kept_path, minutes_path = f"{state_dir}/kept", f"{state_dir}/minutes"
     union = _stored(spark, kept_path, staged, periods).unionByName(staged)
@@ -138,8 +103,8 @@ def merge_readings(batch: DataFrame, state_dir: str, lateness_days: float = 3.0,
     _overwrite_partitions(minutes.select("meter_id", "ts", "watts", "n_readings", "period"), minutes_path)
     prev = marker.get("max_ts")
     new_max = max(str(bounds["t"]), prev) if prev else str(bounds["t"])
-    done = {"batch_end": batch_end} if batch_end is not None else {}
-    write_marker(spark, state_dir, {**marker, "max_ts": new_max, "last_received_at": str(bounds["r"]), **done})
+    last = max(str(bounds["r"]), marker.get("last_received_at", ""))
+    write_marker(spark, state_dir, marker | {"max_ts": new_max, "last_received_at": last})
 
 
 def minute_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -166,6 +131,7 @@ def merge_scores(batch: DataFrame, state_dir: str) -> list:
         F.struct("emitted_at", "model_tag", "proba")).alias("_s"))
     merged = materialize(merged.select(*dt.SCORE_KEY, "_s.*").select(*SCORE_COLUMNS))
     _overwrite_partitions(merged, path)
+    _overwrite_partitions(merged.groupBy(*rn.GROUP, "period").agg(F.count(F.lit(1)).alias("rows")), f"{state_dir}/days")
     return periods
 
 
@@ -173,20 +139,38 @@ def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/latest").select(*SCORE_COLUMNS[:-1])
 
 
+def near_days(days: DataFrame, chosen: list, rows: int) -> list:
+    """``chosen`` days, and those with one of the ``rows`` rows before or after a chosen day's of the same key.
+
+    ``days`` counts the rows of each key by day (``period``), so a run's neighbours
+    are found across outages of any length.
+    """
+    order = Window.partitionBy(*rn.GROUP).orderBy("period")
+    end = F.sum("rows").over(order)
+    placed = days.select(*rn.GROUP, "period", F.col("period").isin(chosen).alias("is_chosen"), end.alias("end"),
+                         (end - F.col("rows")).alias("start"))
+    following = F.min(F.when(F.col("is_chosen"), F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    previous = F.max(F.when(F.col("is_chosen"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    near = placed.select("period", "is_chosen", (following - F.col("end")).alias("after"), (F.col("start") - previous).alias("before"))
+    return _touched(near.where(F.col("is_chosen") | (F.col("after") < rows) | (F.col("before") < rows)))
+
+
 def refresh_cleaning(spark: SparkSession, state_dir: str, periods: list, threshold: float = 0.5,
                      min_len: int = 2) -> None:
-    """Recompute cleaned decisions of the touched days from current scores.
+    """Recompute cleaned decisions wherever new scores of the touched days can change them.
 
-    The neighbouring days are read as context so runs crossing midnight are
-    judged with their rows on both sides; only touched days are rewritten.
+    A decision depends on the ``min_len - 1`` rows on either side, so the days that
+    hold those rows around a touched day are rewritten too, each with as many rows
+    of its own surroundings for context.
     """
     if not periods:
         return
-    import datetime as _dt
-    context = sorted({p + _dt.timedelta(days=k) for p in periods for k in (-1, 0, 1)})
+    days = spark.read.parquet(f"{state_dir}/days")
+    rewritten = near_days(days, periods, min_len - 1)
+    context = near_days(days, rewritten, min_len - 1)
     latest = spark.read.parquet(f"{state_dir}/latest").where(F.col("period").isin(context))
     decisions = dt.detector_decisions(latest, default=threshold).withColumn("period", F.to_date("ts"))
-    cleaned = rn.suppress_short_runs(decisions, min_len).where(F.col("period").isin(periods))
+    cleaned = rn.suppress_short_runs(decisions, min_len).where(F.col("period").isin(rewritten))
     out = materialize(cleaned.select("site_meter_id", "appliance", "ts", "pred_on", "pred_on_clean", "period"))
     _overwrite_partitions(out, f"{state_dir}/cleaned")
 
