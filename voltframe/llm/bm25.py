@@ -11,11 +11,11 @@ is that of one large index.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ from voltframe.llm.tables import keep
 
 SHARD_DOCS = 8_192
 #: Documents in a block, words scored by blocks, queries sent out and scored together.
-BLOCK_DOCS, FREQUENT, QUERY_BLOCK, QUERY_STEP = 256, 384, 4_096, 256
-_WORD = regex.compile(r"[\p{L}\p{N}]+")
+BLOCK_DOCS, FREQUENT, QUERY_BLOCK, QUERY_STEP = 256, 768, 4_096, 256
+_WORD = re.compile(r"[^\W_]+")
 _KNOWN_WORDS = 400_000
-_SLACK = 1e-9
+#: Share of a score that single precision may be off by; what it finds is scored again in double.
+_SLACK = 1e-4
 
 _SHARD = "ids array<long>, lengths binary, words array<long>, counts array<int>, docs binary, times binary"
 
@@ -157,7 +158,10 @@ def _searcher(queries: pa.Table, frequent: np.ndarray, average: float, k: int, k
 
 
 class Shard:
-    """A shard's postings, with the frequent words' weights as a table of documents by words."""
+    """A shard's postings, with the frequent words' weights as a table of documents by words.
+
+    The table is kept in single precision to find candidates, and in double to score them.
+    """
 
     def __init__(self, row: dict, frequent: np.ndarray, average: float, k1: float, b: float):
         read = {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in (("lengths", np.uint32), ("docs", np.uint16), ("times", np.uint32))}
@@ -180,36 +184,46 @@ class Shard:
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
         self.docs, self.ids = place[self.docs], self.ids[order]
-        self.table = np.concatenate((table[order], table[len(order) :]))
+        self.exact = np.concatenate((table[order], table[len(order) :]))
+        self.table = self.exact.astype(np.float32)
         self.most = self.table.reshape(-1, BLOCK_DOCS, len(frequent)).max(axis=1)
 
     def search(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Query ids, document ids and scores of the best ``k`` documents of each query; ``rows`` tells whose word is whose."""
         at = np.searchsorted(self.frequent, words)
         common = self.frequent[np.minimum(at, len(self.frequent) - 1)] == words
-        asked = np.zeros((len(ids), len(self.frequent)))
-        asked[rows[common], at[common]] = weights[common]
+        exact = np.zeros((len(ids), len(self.frequent)))
+        exact[rows[common], at[common]] = weights[common]
+        asked = exact.astype(np.float32)
         scores = self._rare(len(ids), rows[~common], words[~common], weights[~common])
 
         bounds = scores.reshape(len(ids), -1, BLOCK_DOCS).max(axis=2) + asked @ self.most.T
+        bounds *= 1 + _SLACK
         best = np.zeros((len(ids), k))
         hits = []
         for block in np.argsort(-bounds.sum(axis=0)):
-            open_ = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= best[:, 0] - _SLACK))
+            open_ = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= best[:, 0]))
             start = block * BLOCK_DOCS
             docs = self.ids[start : start + BLOCK_DOCS]
             found = scores[open_, start : start + len(docs)] + asked[open_] @ self.table[start : start + len(docs)].T
             found[ids[open_][:, None] == docs[None, :]] = 0
-            query, doc = np.nonzero((found > 0) & (found >= best[open_, :1] - _SLACK))
+            query, doc = np.nonzero((found > 0) & (found * (1 + _SLACK) >= best[open_, :1]))
             if len(query):
-                hits.append((open_[query], docs[doc], found[query, doc]))
+                hits.append((open_[query], doc + start, found[query, doc]))
                 some = np.unique(query)
                 best[open_[some]] = np.partition(np.concatenate((best[open_[some]], found[some]), axis=1), -k, axis=1)[:, -k:]
                 best[open_[some]] = np.sort(best[open_[some]], axis=1)
         if not hits:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         query, doc, score = (np.concatenate(c) for c in zip(*hits))
-        score = score.round(9)
+        close = score * (1 + _SLACK) >= best[query, 0]
+        query, doc = query[close], doc[close]
+        score = np.empty(len(query))
+        for start in range(0, len(query), 2048):
+            part = slice(start, start + 2048)
+            common = np.einsum("hw,hw->h", exact[query[part]], self.exact[doc[part]])
+            score[part] = (scores[query[part], doc[part]] + common).round(9)
+        doc = self.ids[doc]
         order = np.lexsort((doc, -score, query))
         query, doc, score = query[order], doc[order], score[order]
         first = np.arange(len(query)) - np.searchsorted(query, query) < k
