@@ -28,7 +28,7 @@ def channel_minutes(readings: DataFrame, channels: DataFrame) -> DataFrame:
     """
     extra = tuple(c for c in channels.columns if c not in ("meter_id",))
     chosen = readings.join(channels, "meter_id")
-    kept = dedup_readings(chosen, carry=extra, fields=MINUTE_FIELDS)
+    kept = dedup_readings(chosen, carry=extra, fields=MINUTE_FIELDS, unit="site_meter_id")
     return minute_bins(kept, ["site_meter_id", "meter_id"],
                        carry=tuple(c for c in extra if c != "site_meter_id"))
 
@@ -50,18 +50,20 @@ def slice_within_supply(minutes: DataFrame, offset_days: float = 0.0,
             .drop("_start", "_end"))
 
 
-def time_slice(minutes: DataFrame, catalog: DataFrame, offset_days: float = 0.0,
+def time_slice(minutes: DataFrame, readings: DataFrame, catalog: DataFrame, offset_days: float = 0.0,
                length_days: float = 14.0) -> DataFrame:
     """Minute rows of every meter of a supply within the supply's span.
 
-    ``minutes`` are per-meter rows (``meter_id``, ``ts``, ``watts``,
-    ``first_ts``).  The per-supply start is a small aggregate joined back, so
-    a supply with very many sub-meters is not forced into one partition.
+    ``minutes`` are per-meter rows (``meter_id``, ``ts``, ``watts``).  The
+    per-supply start is a small aggregate over the site meters' ``readings``,
+    joined back, so a supply with very many sub-meters is not forced into one
+    partition and minutes are made once.
     """
     supply_of = catalog.select("meter_id", "site_meter_id", "is_site")
     rows = minutes.join(supply_of, "meter_id")
-    starts = (rows.where(F.col("is_site")).groupBy("site_meter_id")
-              .agg(F.min("first_ts").alias("_first")))
+    sites = catalog.where(F.col("is_site")).select("meter_id")
+    starts = (readings.join(sites, "meter_id").groupBy(F.col("meter_id").alias("site_meter_id"))
+              .agg(F.min("ts").alias("_first")))
     return (rows.join(starts, "site_meter_id")
             .where((F.col("ts") >= add_days(F.col("_first"), offset_days))
                    & (F.col("ts") < add_days(F.col("_first"), offset_days + length_days)))

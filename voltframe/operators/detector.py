@@ -58,13 +58,13 @@ def truth_minutes(readings: DataFrame, catalog: DataFrame, appliances=None) -> D
 
 
 def scored_minutes(latest: DataFrame, truth: DataFrame, limits: dict[str, float] = ON_WATTS,
-                   default: float = DEFAULT_ON_WATTS, strict: bool = False) -> DataFrame:
-    """Current non-null scores paired with the sub-meter truth of the same minute."""
-    scored = latest.where(F.col("proba").isNotNull()).select(*SCORE_KEY, "proba")
+                   default: float = DEFAULT_ON_WATTS, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current non-null scores, with their columns ``keep``, paired with the sub-meter truth of the same minute."""
+    scored = latest.where(F.col("proba").isNotNull()).select(*SCORE_KEY, "proba", *keep)
     joined = scored.join(truth, SCORE_KEY)
     limit = setting(limits, F.col("appliance"), default)
     v = nan_to_null(F.col("truth_w"))
     hit = (v > limit) if strict else (v >= limit)
-    return joined.select(*SCORE_KEY, "proba",
+    return joined.select(*SCORE_KEY, "proba", *keep,
                          F.when(hit, F.lit(1)).otherwise(F.lit(0)).alias("label"), "truth_w")
 

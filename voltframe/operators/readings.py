@@ -1,10 +1,9 @@
 """Raw readings to clean one-minute series.
 
-Plan shape: de-duplication is a partial aggregate on (meter, ts), so
-retransmitted copies collapse on the map side before the shuffle.  The kept
-readings are then hash-partitioned once by the unit key (the meter, or the
-supply when several channels are aligned); the minute aggregate, the dense
-minute grid and every later window over that key reuse that partitioning.
+Plan shape: readings are hash-partitioned once by the unit key (the meter, or
+the supply when several channels are aligned).  De-duplication, the minute
+aggregate, the dense minute grid and every later window over that key reuse
+that partitioning, so all readings are shuffled a single time.
 """
 
 from __future__ import annotations
@@ -22,18 +21,22 @@ MINUTE_FIELDS = ("building_id", "watts", "seq")
 
 
 def dedup_readings(readings: DataFrame, carry: tuple[str, ...] = (),
-                   fields: tuple[str, ...] = ("building_id", "watts", "seq", "received_at")) -> DataFrame:
+                   fields: tuple[str, ...] = ("building_id", "watts", "seq", "received_at"),
+                   unit: str | None = None) -> DataFrame:
     """Keep the first-sent reading (smallest ``seq``) per meter and timestamp.
 
     Exact copies share a ``seq`` and collapse.  De-duplication comes before
     parsing: a junk first value wins over a valid later one.  ``carry`` names
     extra columns that depend on the meter only (such as ``site_meter_id``);
     ``fields`` the reading columns to keep (fewer columns, smaller scan and shuffle).
+    With ``unit``, the meter or a column that depends on it, rows are partitioned
+    by that column for steps that need all rows of a unit together.
     """
-    keep = [*fields, *carry]
-    kept = readings.groupBy("meter_id", "ts").agg(
-        F.min_by(F.struct(*keep), F.col("seq")).alias("_r"))
-    return kept.select("meter_id", "ts", *[F.col(f"_r.{c}").alias(c) for c in keep])
+    keys = list(dict.fromkeys([*([unit] if unit else []), "meter_id", "ts"]))
+    keep = [c for c in (*fields, *carry) if c not in keys]
+    rows = readings.select(*dict.fromkeys([*keys, *keep, "seq"])).repartition(unit) if unit else readings
+    kept = rows.groupBy(*keys).agg(F.min_by(F.struct(*keep), F.col("seq")).alias("_r"))
+    return kept.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 
 def parsed_readings(readings: DataFrame) -> DataFrame:
@@ -46,14 +49,13 @@ def parsed_readings(readings: DataFrame) -> DataFrame:
 def minute_bins(kept: DataFrame, unit: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Mean watts per meter and minute of already de-duplicated readings.
 
-    ``unit`` is the partitioning key (``["meter_id"]`` or
-    ``["site_meter_id", "meter_id"]``); the repartition puts each unit's
-    minutes in one partition so later windows need no second shuffle.
+    ``unit`` starts with the column that ``kept`` is partitioned by
+    (``["meter_id"]`` or ``["site_meter_id", "meter_id"]``; see
+    ``dedup_readings``), so neither this nor later windows need a second shuffle.
     ``first_ts`` keeps the earliest raw timestamp of the minute.
     """
     keys = list(dict.fromkeys([*unit, "meter_id", "building_id", *carry]))
-    binned = (kept.repartition(unit[0])
-              .withColumn("_w", coerce_watts(F.col("watts")))
+    binned = (kept.withColumn("_w", coerce_watts(F.col("watts")))
               .groupBy(*keys, floor_minute(F.col("ts")).alias("ts"))
               .agg(F.avg("_w").alias("watts"),
                    F.count(F.lit(1)).alias("n_readings"),
@@ -94,7 +96,7 @@ def densify(df: DataFrame, keys: list[str], values: list[str], zero: list[str] =
 
 def minute_means(readings: DataFrame) -> DataFrame:
     """One-minute mean power of every meter, empty minutes inside its span included."""
-    kept = dedup_readings(readings, fields=MINUTE_FIELDS)
+    kept = dedup_readings(readings, fields=MINUTE_FIELDS, unit="meter_id")
     minutes = minute_bins(kept, ["meter_id"])
     return minutes.select("meter_id", "building_id", "ts", "watts", "n_readings")
 

@@ -165,7 +165,7 @@ def prediction_input_check(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = appliance_catalog(t.meters)
     children = catalog.where(~F.col("is_site")).select("meter_id", "site_meter_id")
     kept = dedup_readings(readings.join(children, "meter_id"), carry=("site_meter_id",),
-                          fields=("building_id", "watts", "seq"))
+                          fields=("building_id", "watts", "seq"), unit="meter_id")
     truth_minutes = minute_bins(kept, ["meter_id"], carry=("site_meter_id",)).select("site_meter_id", "ts").distinct()
     score_minutes = scores.select("site_meter_id", "ts").distinct()
     shared = (truth_minutes.join(score_minutes, ["site_meter_id", "ts"])
@@ -428,11 +428,12 @@ MULTILABEL_REPORT_SQL = with_ctes(
 
 
 def _cleaned_scored(spark, base_dir, strict_watts: float | None = None):
-    rows = scored(spark, base_dir)
+    t = _tables(spark, base_dir)
+    truth = dt.truth_minutes(t.readings, appliance_catalog(t.meters))
+    rows = dt.scored_minutes(cleaned(spark, base_dir), truth, keep=("pred_on_clean",))
     if strict_watts is not None:
         rows = rows.withColumn("label", ft.on_label(F.col("truth_w"), strict_watts, strict=True))
-    clean = cleaned(spark, base_dir).select("site_meter_id", "ts", "appliance", "pred_on_clean")
-    return rows.join(clean, ["site_meter_id", "ts", "appliance"])
+    return rows
 
 
 def confusion_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -485,7 +486,7 @@ DETECTOR_EVALUATION_SQL = with_ctes(
 
 def _site_mains(t, catalog) -> DataFrame:
     sites = site_meters(catalog).select(F.col("site_meter_id").alias("meter_id"))
-    kept = dedup_readings(t.readings.join(sites, "meter_id"), fields=("building_id", "watts", "seq"))
+    kept = dedup_readings(t.readings.join(sites, "meter_id"), fields=("building_id", "watts", "seq"), unit="meter_id")
     return minute_bins(kept, ["meter_id"]).select(
         F.col("meter_id").alias("site_meter_id"), "ts", F.col("watts").alias("mains_w"))
 

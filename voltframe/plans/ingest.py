@@ -123,9 +123,9 @@ def time_slice(spark: SparkSession, base_dir: str, offset_days: float = 0.0,
     """Minute rows of each supply's meters within the span from its first mains reading."""
     t = _tables(spark, base_dir)
     catalog = cat.appliance_catalog(t.meters)
-    kept = rd.dedup_readings(t.readings, fields=rd.MINUTE_FIELDS)
+    kept = rd.dedup_readings(t.readings, fields=rd.MINUTE_FIELDS, unit="meter_id")
     minutes = rd.minute_bins(kept, ["meter_id"])
-    return al.time_slice(minutes, catalog, offset_days, length_days)
+    return al.time_slice(minutes, t.readings, catalog, offset_days, length_days)
 
 
 TIME_SLICE_SQL = with_ctes(
@@ -137,7 +137,7 @@ def gap_fill(spark: SparkSession, base_dir: str, limit: int = 2) -> DataFrame:
     """Site meters' dense minute series with gaps of up to ``limit`` minutes filled forward."""
     t = _tables(spark, base_dir)
     sites = cat.site_meters(cat.appliance_catalog(t.meters)).select(F.col("site_meter_id").alias("meter_id"))
-    kept = rd.dedup_readings(t.readings.join(sites, "meter_id"), fields=rd.MINUTE_FIELDS)
+    kept = rd.dedup_readings(t.readings.join(sites, "meter_id"), fields=rd.MINUTE_FIELDS, unit="meter_id")
     minutes = rd.minute_bins(kept, ["meter_id"])
     return al.gap_fill(minutes, limit)
 
