@@ -97,7 +97,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     Both tables have ``doc_id`` and ``text``; each of a query's words counts once.
     Columns: ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; ties go to the
     smaller id. Documents that share no word with a query aren't found, nor are
-    those without an id. Rows that repeat an id count as one, by their best score.
+    those without an id. Rows that repeat an id are ranked each by itself.
     """
     shards = index(docs.where("doc_id is not null"))
     lengths = shards.select(F.size("ids").alias("docs"), F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c).alias("postings"))
@@ -113,14 +113,15 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     asked = keep(asked.select("query_id", "words.word", "words.weight"), "bm25-queries")
     blocks = -(-asked.count() // QUERY_BLOCK)
     found = None
+    # A task searches its shards one after the other and returns the best of all of them.
+    shards = shards.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     for block in range(blocks):  # each block of queries goes to all shards
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
         hits = shards.mapInArrow(_searcher(part, frequent, average, k, k1, b), "query_id long, doc_id long, score double")
         found = hits if found is None else found.union(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    best = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
@@ -135,28 +136,39 @@ def _average_length(shards: DataFrame) -> float:
 
 
 def _searcher(queries: pa.Table, frequent: np.ndarray, average: float, k: int, k1: float, b: float):
-    """A function that finds the best ``k`` documents of each shard for each of ``queries``."""
+    """A function that finds the best ``k`` documents of a task's shards for each of ``queries``."""
     query_ids = queries["query_id"].to_numpy()
     sizes = np.array([len(w) for w in queries["word"]], dtype=np.int64)
-    flat = [np.concatenate([c.values.to_numpy() for c in queries[name].chunks] or [np.zeros(0)]) for name in ("word", "weight")]
+    words, weights = (np.concatenate([c.values.to_numpy() for c in queries[name].chunks]) for name in ("word", "weight"))
     ends = np.concatenate(([0], np.cumsum(sizes)))
     frequent = np.sort(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.zeros((len(query_ids), k))  # each query's best scores so far, which later shards must reach
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch[name][i] for name in batch.schema.names}
-                shard = Shard(row, frequent, average, k1, b)
+                shard = Shard({name: batch[name][i] for name in batch.schema.names}, frequent, average, k1, b)
                 for start in range(0, len(query_ids), QUERY_STEP):
-                    ids = query_ids[start : start + QUERY_STEP]
-                    part = slice(ends[start], ends[min(start + QUERY_STEP, len(query_ids))])
-                    rows = np.repeat(np.arange(len(ids)), sizes[start : start + QUERY_STEP])
-                    hits = shard.search(ids, rows, flat[0][part].astype(np.int64), flat[1][part], k)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in hits], ["query_id", "doc_id", "score"])
+                    stop = min(start + QUERY_STEP, len(query_ids))
+                    part = slice(ends[start], ends[stop])
+                    rows = np.repeat(np.arange(stop - start), sizes[start:stop])
+                    query, doc, score = shard.search(query_ids[start:stop], rows, words[part], weights[part], best[start:stop])
+                    found.append((query + start, doc, score))
+                found = [_top(*(np.concatenate(c) for c in zip(*found)), k)]
+        query, doc, score = found[0]
+        yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(doc), pa.array(score)], ["query_id", "doc_id", "score"])
 
     return run
 
 
+def _top(query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best rows of each query; ties go to the smaller document id."""
+    order = np.lexsort((doc, -score, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return query[order], doc[order], score[order]
+
+
 class Shard:
     """A shard's postings, with the frequent words' weights as a table of documents by words.
 
@@ -188,8 +200,13 @@ class Shard:
         self.table = self.exact.astype(np.float32)
         self.most = self.table.reshape(-1, BLOCK_DOCS, len(frequent)).max(axis=1)
 
-    def search(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Query ids, document ids and scores of the best ``k`` documents of each query; ``rows`` tells whose word is whose."""
+    def search(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Places of queries, document ids and scores of documents that may be among the best of a query.
+
+        ``rows`` tells whose word is whose. ``best`` has each query's best scores of
+        earlier shards, the lowest first, and is brought up to date.
+        """
+        k = best.shape[1]
         at = np.searchsorted(self.frequent, words)
         common = self.frequent[np.minimum(at, len(self.frequent) - 1)] == words
         exact = np.zeros((len(ids), len(self.frequent)))
@@ -199,7 +216,6 @@ class Shard:
 
         bounds = scores.reshape(len(ids), -1, BLOCK_DOCS).max(axis=2) + asked @ self.most.T
         bounds *= 1 + _SLACK
-        best = np.zeros((len(ids), k))
         hits = []
         for block in np.argsort(-bounds.sum(axis=0)):
             open_ = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= best[:, 0]))
@@ -223,11 +239,7 @@ class Shard:
             part = slice(start, start + 2048)
             common = np.einsum("hw,hw->h", exact[query[part]], self.exact[doc[part]])
             score[part] = (scores[query[part], doc[part]] + common).round(9)
-        doc = self.ids[doc]
-        order = np.lexsort((doc, -score, query))
-        query, doc, score = query[order], doc[order], score[order]
-        first = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return ids[query[first]], doc[first], score[first]
+        return query, self.ids[doc], score
 
     def _rare(self, count: int, rows: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Scores (queries by documents) that come from words outside the table."""

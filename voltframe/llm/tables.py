@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.session import run_dir
+from voltframe.session import run_dir, share_code
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a folder; executors also get what its operators run on it."""
+    share_code(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
