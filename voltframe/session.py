@@ -7,11 +7,16 @@ names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Applications that have the library's code.
+_SHARED_WITH: set[str] = set()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -23,6 +28,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let executors import this library where it isn't installed on them."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHARED_WITH:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(), os.path.basename(package))
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _SHARED_WITH.add(context.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, as ``spark.checkpoint.dir`` names it.
 
