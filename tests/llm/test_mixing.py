@@ -17,7 +17,9 @@ def test_targets_share_out_what_full_sources_leave():
 def test_rounding_keeps_the_words_and_the_expectation():
     draw = np.random.default_rng(1)
     words = draw.integers(1, 50, 40)
-    rounded = np.array([mixing.pivotal(np.full(40, 0.3), words, np.random.default_rng(i).random(40)) for i in range(4000)])
+    rounded = np.array(
+        [mixing.pivotal(np.full(40, 0.3), words, np.random.default_rng(i).random(40)) for i in range(4000)]
+    )
     assert np.allclose(rounded @ words, 0.3 * words.sum())
     assert (((rounded > 1e-9) & (rounded < 1 - 1e-9)).sum(axis=1) <= 1).all()
     assert np.abs(rounded.mean(axis=0) - 0.3).max() < 0.04
@@ -46,5 +48,7 @@ def test_mixed_rows_are_whole_and_repeat(spark):
     rows = {r["doc_id"]: r for r in docs.collect()}
     assert all(r == rows[r["doc_id"]] for r in mixed.collect())
     copies = {r["key"]["id"]: r["copies"] for r in mixing.copies(docs).collect()}
-    assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {i: n for i, n in copies.items() if n}
+    assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {
+        i: n for i, n in copies.items() if n
+    }
     assert mixing.mix(empty(spark)).count() == 0

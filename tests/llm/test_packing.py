@@ -41,7 +41,9 @@ def test_every_token_lies_in_one_place_and_nothing_is_padded(spark):
     found = {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
         ids = np.frombuffer(p["ids"], "<u4").tolist()
-        assert (len(ids), p["start"], p["doc_tokens"]) == (p["length"], len(found.get(p["doc_id"], [])), len(expected[p["doc_id"]]))
+        assert (len(ids), p["start"], p["doc_tokens"]) == (
+            p["length"], len(found.get(p["doc_id"], [])), len(expected[p["doc_id"]])
+        )
         found.setdefault(p["doc_id"], []).extend(ids)
     assert found == {i: ids.tolist() for i, ids in enumerate(expected)}
     ends = {}

@@ -38,12 +38,18 @@ PLAIN = (
 def expected(text):
     if text and len(text) > 50_000 and text[0] == "a":  # the plain expression takes the square of the length
         return [(0, 0, len(text))]
-    return [(rank, m.start(), m.end()) for rank, (pattern, valid) in enumerate(PLAIN) for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [
+        (rank, m.start(), m.end())
+        for rank, (pattern, valid) in enumerate(PLAIN) for m in re.finditer(pattern, text or "") if valid(m[0])
+    ]
 
 
 @pytest.fixture(scope="module")
 def found(spark):
-    more = [f"{prose(i, 9)} call +1 555 010 {1000 + i} or write to {prose(i, 1)}@example.org, order {i}-{i}-{10**7 + i}" for i in range(60)]
+    more = [
+        f"{prose(i, 9)} call +1 555 010 {1000 + i} or write to {prose(i, 1)}@example.org, order {i}-{i}-{10**7 + i}"
+        for i in range(60)
+    ]
     more += [f"{prose(i, 9)} phone 1 555 010 {1000 + i}" for i in range(3)]
     return {r["doc_id"]: r["spans"] for r in pii.detect(documents(spark, TEXTS + more)).collect()}
 

@@ -13,7 +13,10 @@ def sample(spark, first, count):
     for i in range(first, first + count):
         words, kind = prose(i % 40, 80).split(), i % 3
         random.Random(i).shuffle(words)
-        bad = " ".join(w.upper() + "!!" for w in words) if kind == 1 else " ".join(w for w in words[:8] for _ in range(10))
+        bad = (
+            " ".join(w.upper() + "!!" for w in words) if kind == 1 else " "
+            .join(w for w in words[:8] for _ in range(10))
+        )
         rows.append((i, " ".join(words) if kind == 0 else bad, int(kind == 0)))
     return spark.createDataFrame(rows, "doc_id long, text string, label int")
 

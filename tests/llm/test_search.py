@@ -25,7 +25,9 @@ def nearest(vectors, query, k):
 def test_vector_search_finds_the_nearest(spark, monkeypatch, vectors):
     monkeypatch.setattr(hnsw, "SHARD_ROWS", 1000)
     monkeypatch.setattr(hnsw, "QUERY_ROWS", 20)
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    table = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"
+    )
     found = hnsw.neighbours(table, table.where("vec_id % 50 = 0")).collect()
     hits = 0
     for query in range(0, 3000, 50):
@@ -38,7 +40,15 @@ def test_vector_search_finds_the_nearest(spark, monkeypatch, vectors):
 
 def test_equal_vectors_go_by_id_and_unusable_ones_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
-    rows = [(i, [1.0, 2.0]) for i in range(100)] + [(100, None), (101, [0.0, 0.0]), (102, [nan, 1.0]), (103, [inf, 1.0]), (104, [None, 1.0]), (105, [2.0, 1.0]), (0, [1.0, 2.0])]
+    rows = [(i, [1.0, 2.0]) for i in range(100)] + [
+        (100, None),
+        (101, [0.0, 0.0]),
+        (102, [nan, 1.0]),
+        (103, [inf, 1.0]),
+        (104, [None, 1.0]),
+        (105, [2.0, 1.0]),
+        (0, [1.0, 2.0]),
+    ]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = hnsw.neighbours(table, table.where("vec_id % 50 = 0"), 5).collect()
     ids = {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 50, 100)}

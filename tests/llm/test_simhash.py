@@ -23,8 +23,12 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
 def test_links_connect_what_all_pairs_connect(spark):
     draw = np.random.default_rng(3)
     centers = draw.integers(0, 1 << 63, 40, dtype=np.uint64)
-    flips = np.array([np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, 3, dtype=np.uint64)) for _ in range(900)])
-    prints = np.unique(np.concatenate((centers[draw.integers(0, 40, 900)] ^ flips, draw.integers(0, 1 << 63, 300, dtype=np.uint64))))
+    flips = np.array(
+        [np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, 3, dtype=np.uint64)) for _ in range(900)]
+    )
+    prints = np.unique(
+        np.concatenate((centers[draw.integers(0, 40, 900)] ^ flips, draw.integers(0, 1 << 63, 300, dtype=np.uint64)))
+    )
     table = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fingerprint long")
     roots = {r["node"]: r["root"] for r in components(simhash.linked_fingerprints(table, 4, tile_rows=50)).collect()}
 
@@ -59,7 +63,11 @@ def test_groups_and_kept_documents(spark):
 
 
 def test_null_ids_and_empty_tables(spark):
-    docs = documents(spark, [prose(1), prose(1), prose(2)]).withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id")))
-    assert {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()} == {(None, 1), (1, 1), (2, 2)}
+    docs = documents(spark, [prose(1), prose(1), prose(2)]).withColumn(
+        "doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id"))
+    )
+    assert {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()} == {
+        (None, 1), (1, 1), (2, 2)
+    }
     assert simhash.drop_near_duplicates(docs).count() == 2
     assert simhash.drop_near_duplicates(empty(spark)).count() == 0

@@ -72,8 +72,12 @@ def index(docs: DataFrame) -> DataFrame:
         order = np.argsort(words, kind="stable")
         distinct, counts = np.unique(words, return_counts=True)
         lengths = np.array([len(w) for w in found], dtype=np.uint32)
-        columns = [ids, lengths.tobytes(), distinct, counts.astype(np.int32), docs[order].tobytes(), times[order].tobytes()]
-        types = [pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+        columns = [
+            ids, lengths.tobytes(), distinct, counts.astype(np.int32), docs[order].tobytes(), times[order].tobytes()
+        ]
+        types = [
+            pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()
+        ]
         names = [f.split()[0] for f in _SHARD.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], names)
 
@@ -85,10 +89,16 @@ def _query_words(queries: DataFrame) -> DataFrame:
         words = Words()
         for batch in batches:
             found = [np.unique(words(text)) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["query_id", "words"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["query_id", "words"]
+            )
 
     rows = queries.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return rows.mapInArrow(split, "query_id long, words array<long>").select("query_id", F.explode("words").alias("word")).distinct()
+    return (
+        rows.mapInArrow(split, "query_id long, words array<long>")
+        .select("query_id", F.explode("words").alias("word"))
+        .distinct()
+    )
 
 
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -100,16 +110,30 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     those without an id. Rows that repeat an id are ranked each by itself.
     """
     shards = index(docs.where("doc_id is not null"))
-    lengths = shards.select(F.size("ids").alias("docs"), F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c).alias("postings"))
+    lengths = shards.select(
+        F.size("ids").alias("docs"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c).alias("postings"),
+    )
     total = lengths.agg(F.sum("docs"), F.sum("postings")).first()
     count = total[0] or 0
-    words = shards.select(F.explode(F.arrays_zip("words", "counts")).alias("at")).groupBy("at.words").agg(F.sum("at.counts").alias("found"))
+    words = (
+        shards.select(F.explode(F.arrays_zip("words", "counts")).alias("at"))
+        .groupBy("at.words")
+        .agg(F.sum("at.counts").alias("found"))
+    )
     weight = F.log(1 + (count - F.col("found") + 0.5) / (F.col("found") + 0.5))
     words = keep(words.select(F.col("words").alias("word"), "found", weight.alias("weight")), "bm25-words")
-    frequent = np.array([r["word"] for r in words.orderBy(F.desc("found"), "word").limit(FREQUENT).collect()], dtype=np.int64)
+    frequent = np.array(
+        [r["word"] for r in words.orderBy(F.desc("found"), "word").limit(FREQUENT).collect()], dtype=np.int64
+    )
     average = _average_length(shards)
 
-    asked = _query_words(queries).join(words, "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("words"))
+    asked = (
+        _query_words(queries)
+        .join(words, "word")
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("words"))
+    )
     asked = keep(asked.select("query_id", "words.word", "words.weight"), "bm25-queries")
     blocks = -(-asked.count() // QUERY_BLOCK)
     found = None
@@ -117,11 +141,15 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     shards = shards.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     for block in range(blocks):  # each block of queries goes to all shards
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        hits = shards.mapInArrow(_searcher(part, frequent, average, k, k1, b), "query_id long, doc_id long, score double")
+        hits = shards.mapInArrow(
+            _searcher(part, frequent, average, k, k1, b), "query_id long, doc_id long, score double"
+        )
         found = hits if found is None else found.union(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
+    ranked = found.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    )
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
@@ -129,7 +157,13 @@ def _average_length(shards: DataFrame) -> float:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["lengths"]]
-            yield pa.RecordBatch.from_arrays([pa.array([int(x.sum()) for x in lengths], pa.int64()), pa.array([len(x) for x in lengths], pa.int64())], ["words", "docs"])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(x.sum()) for x in lengths], pa.int64()),
+                    pa.array([len(x) for x in lengths], pa.int64()),
+                ],
+                ["words", "docs"],
+            )
 
     sums = shards.select("lengths").mapInArrow(add, "words long, docs long").agg(F.sum("words"), F.sum("docs")).first()
     return max(1.0, (sums[0] or 0) / (sums[1] or 1))
@@ -139,7 +173,9 @@ def _searcher(queries: pa.Table, frequent: np.ndarray, average: float, k: int, k
     """A function that finds the best ``k`` documents of a task's shards for each of ``queries``."""
     query_ids = queries["query_id"].to_numpy()
     sizes = np.array([len(w) for w in queries["word"]], dtype=np.int64)
-    words, weights = (np.concatenate([c.values.to_numpy() for c in queries[name].chunks]) for name in ("word", "weight"))
+    words, weights = (
+        np.concatenate([c.values.to_numpy() for c in queries[name].chunks]) for name in ("word", "weight")
+    )
     ends = np.concatenate(([0], np.cumsum(sizes)))
     frequent = np.sort(frequent)
 
@@ -153,11 +189,15 @@ def _searcher(queries: pa.Table, frequent: np.ndarray, average: float, k: int, k
                     stop = min(start + QUERY_STEP, len(query_ids))
                     part = slice(ends[start], ends[stop])
                     rows = np.repeat(np.arange(stop - start), sizes[start:stop])
-                    query, doc, score = shard.search(query_ids[start:stop], rows, words[part], weights[part], best[start:stop])
+                    query, doc, score = shard.search(
+                        query_ids[start:stop], rows, words[part], weights[part], best[start:stop]
+                    )
                     found.append((query + start, doc, score))
                 found = [_top(*(np.concatenate(c) for c in zip(*found)), k)]
         query, doc, score = found[0]
-        yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(doc), pa.array(score)], ["query_id", "doc_id", "score"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(query_ids[query]), pa.array(doc), pa.array(score)], ["query_id", "doc_id", "score"]
+        )
 
     return run
 
@@ -176,7 +216,10 @@ class Shard:
     """
 
     def __init__(self, row: dict, frequent: np.ndarray, average: float, k1: float, b: float):
-        read = {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in (("lengths", np.uint32), ("docs", np.uint16), ("times", np.uint32))}
+        read = {
+            name: np.frombuffer(row[name].as_buffer(), kind)
+            for name, kind in (("lengths", np.uint32), ("docs", np.uint16), ("times", np.uint32))
+        }
         self.ids, self.words = row["ids"].values.to_numpy(), row["words"].values.to_numpy()
         self.ends = np.concatenate(([0], np.cumsum(row["counts"].values.to_numpy(), dtype=np.int64)))
         times = read["times"].astype(float)
@@ -200,7 +243,9 @@ class Shard:
         self.table = self.exact.astype(np.float32)
         self.most = self.table.reshape(-1, BLOCK_DOCS, len(frequent)).max(axis=1)
 
-    def search(self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, ...]:
+    def search(
+        self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, best: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Places of queries, document ids and scores of documents that may be among the best of a query.
 
         ``rows`` tells whose word is whose. ``best`` has each query's best scores of
@@ -227,7 +272,9 @@ class Shard:
             if len(query):
                 hits.append((open_[query], doc + start, found[query, doc]))
                 some = np.unique(query)
-                best[open_[some]] = np.partition(np.concatenate((best[open_[some]], found[some]), axis=1), -k, axis=1)[:, -k:]
+                best[open_[some]] = np.partition(
+                    np.concatenate((best[open_[some]], found[some]), axis=1), -k, axis=1
+                )[:, -k:]
                 best[open_[some]] = np.sort(best[open_[some]], axis=1)
         if not hits:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -249,4 +296,5 @@ class Shard:
         sizes = self.ends[at + 1] - self.ends[at]
         spots = np.repeat(self.ends[at] - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())
         cells = np.repeat(rows, sizes) * len(self.table) + self.docs[spots]
-        return np.bincount(cells, np.repeat(weights, sizes) * self.weights[spots], count * len(self.table)).reshape(count, -1)
+        parts = np.repeat(weights, sizes) * self.weights[spots]
+        return np.bincount(cells, parts, count * len(self.table)).reshape(count, -1)

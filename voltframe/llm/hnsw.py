@@ -84,7 +84,9 @@ def _link_back(graph: np.ndarray, near: np.ndarray) -> None:
     graph[target[fits], (free[target] + rank)[fits]] = source[fits]
 
 
-def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def search(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` best vectors met for each query, best first, and their similarities; all queries step together."""
     count = len(queries)
     rows = np.arange(count)
@@ -108,7 +110,8 @@ def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts:
         order = np.argsort(-all_sims, axis=1, kind="stable")[:, :beam]
         sims[rows] = np.take_along_axis(all_sims, order, 1)
         found[rows] = np.take_along_axis(np.concatenate((found[rows], near), axis=1), order, 1)
-        open_[rows] = np.take_along_axis(np.concatenate((open_[rows], fresh), axis=1), order, 1) & np.isfinite(sims[rows])
+        still_open = np.take_along_axis(np.concatenate((open_[rows], fresh), axis=1), order, 1)
+        open_[rows] = still_open & np.isfinite(sims[rows])
     return found, sims
 
 
@@ -140,7 +143,12 @@ def index(table: DataFrame, copies: int) -> DataFrame:
     search that returns fewer can tell them from the rest.
     """
     alike = Window.partitionBy("embedding").orderBy("vec_id")
-    rows = table.select("vec_id", "embedding").distinct().withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= copies)
+    rows = (
+        table.select("vec_id", "embedding")
+        .distinct()
+        .withColumn("copy", F.row_number().over(alike))
+        .where(F.col("copy") <= copies)
+    )
     rows = rows.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     rows = keep(rows, "distinct-vectors")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
@@ -177,7 +185,10 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     shards = graphs.agg(F.max("shard")).first()[0]
     asked = keep(usable(queries).select("vec_id", "embedding").distinct(), "vector-queries")
     blocks = -(-asked.count() // QUERY_ROWS)
-    blocked = asked.groupBy(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(max(1, blocks))).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+    blocked = (
+        asked.groupBy(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(max(1, blocks))).alias("block"))
+        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+    )
     pairs = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards or 0)))).join(graphs, "shard")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +203,25 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     found = found[found >= 0]
                     near = vectors[found].astype(float)
                     scores = (near * own).sum(axis=1) / np.sqrt((near * near).sum(axis=1)) / np.sqrt((own * own).sum())
-                    hits = ((-s, i) for s, place in zip(scores.tolist(), found) for i in pair["ids"][place] if i != query["vec_id"])
+                    hits = (
+                        (-s, i)
+                        for s, place in zip(scores.tolist(), found)
+                        for i in pair["ids"][place]
+                        if i != query["vec_id"]
+                    )
                     rows += [(query["vec_id"], i, -s) for s, i in sorted(hits)[:k]]
                 ids, found, scores = zip(*rows) if rows else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.int64()), pa.array(scores, pa.float64())], ["query_id", "vec_id", "score"])
-
-    answers = pairs.select("queries", "vectors", "graphs", "ids").mapInArrow(answer, "query_id long, vec_id long, score double")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(found, pa.int64()), pa.array(scores, pa.float64())],
+                    ["query_id", "vec_id", "score"],
+                )
+
+    answers = (
+        pairs.select("queries", "vectors", "graphs", "ids")
+        .mapInArrow(answer, "query_id long, vec_id long, score double")
+    )
     best = answers.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+    ranked = best.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    )
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -100,8 +100,16 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
         return pd.Series([shared_places(a.tolist(), b.tolist()) for a, b in zip(later, earlier)], dtype=object)
 
     text = docs.select(doc_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = text.select("key", "line", F.trim(F.regexp_replace("text", r"[\t\r]+", " ")).alias("text")).where("text <> ''")
-    lines = keep(lines.select("key", "line", F.xxhash64("text").alias("hash"), word_count(F.col("text")).cast("int").alias("words")).distinct(), "lines")
+    lines = (
+        text.select("key", "line", F.trim(F.regexp_replace("text", r"[\t\r]+", " ")).alias("text"))
+        .where("text <> ''")
+    )
+    lines = keep(
+        lines.select(
+            "key", "line", F.xxhash64("text").alias("hash"), word_count(F.col("text")).cast("int").alias("words")
+        ).distinct(),
+        "lines",
+    )
     shared = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
     found = keep(lines.join(shared.select("hash", "first"), "hash"), "shared-lines")
     ordered = F.array_sort(F.collect_list(F.struct("line", "hash", "words")))  # as many as the document has lines
@@ -111,10 +119,21 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
     both = pairs.join(sequences, "key").join(earlier, "first")
     places = both.select("key", F.explode(aligned_places(F.col("lines.hash"), "earlier")).alias("place"))
     aligned = places.distinct().groupBy("key").agg(F.collect_list("place").alias("places"))
-    gone = aligned.join(sequences, "key").select("key", F.explode(F.transform("places", lambda p: F.get("lines", p))).alias("at")).select("key", "at.line", "at.words")
+    gone = (
+        aligned.join(sequences, "key")
+        .select("key", F.explode(F.transform("places", lambda p: F.get("lines", p))).alias("at"))
+        .select("key", "at.line", "at.words")
+    )
     runs = gone.withColumn("run", F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line")))
-    blocks = runs.groupBy("key", "run").agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
-    return blocks.where(F.col("words") >= min_words).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("blocks"))
+    blocks = (
+        runs.groupBy("key", "run")
+        .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
+    )
+    return (
+        blocks.where(F.col("words") >= min_words)
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("blocks"))
+    )
 
 
 def without_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:

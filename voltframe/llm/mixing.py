@@ -24,7 +24,9 @@ from voltframe.llm.tables import doc_key, keep, keyed, word_count
 LEAF_ROWS, FAN_IN = 16_384, 256
 
 
-def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share: float, most: float) -> dict[str | None, float]:
+def source_targets(
+    sizes: dict[str | None, int], weights: Sequence[float], share: float, most: float
+) -> dict[str | None, float]:
     """Words to take from each source.
 
     Sources in code point order, null last, take the ``weights`` in turn and
@@ -92,10 +94,18 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
     spark = docs.sparkSession
     rows = docs.select(doc_key().alias("key"), "source", word_count(F.col("text")).alias("size"))
     rows = keep(rows.groupBy("key", "source", "size").agg(F.count("*").alias("repeats")), "mix-sizes")
-    found = rows.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("size"), F.count("*").alias("n")).collect()
+    found = (
+        rows.groupBy("source")
+        .agg(F.sum(F.col("size") * F.col("repeats")).alias("size"), F.count("*").alias("n"))
+        .collect()
+    )
     sizes = {r["source"]: r["size"] for r in found}
     targets = source_targets(sizes, weights, share, most)
-    each = [(s, sizes[s], targets[s], min(most, targets[s] / sizes[s]) if sizes[s] else 0.0, -(-r["n"] // LEAF_ROWS)) for r in found for s in [r["source"]]]
+    each = [
+        (s, sizes[s], targets[s], min(most, targets[s] / sizes[s]) if sizes[s] else 0.0, -(-r["n"] // LEAF_ROWS))
+        for r in found
+        for s in [r["source"]]
+    ]
     each = spark.createDataFrame(each, "source string, source_size long, target double, rate double, leaves long")
     joined = rows.join(F.broadcast(each), rows["source"].eqNullSafe(each["source"])).drop(each["source"])
 
@@ -115,13 +125,25 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
             break
         done = done.union(level.where(~is_open))
         level, leaves = level.where(is_open).withColumn("leaf", F.floor(F.col("leaf") / FAN_IN)), -(-leaves // FAN_IN)
-    last = F.when(is_open, F.when(F.pmod(F.xxhash64("order"), F.lit(1 << 30)) < F.col("part") * (1 << 30), 1.0).otherwise(0.0)).otherwise(F.col("part"))
+    drawn = F.when(F.pmod(F.xxhash64("order"), F.lit(1 << 30)) < F.col("part") * (1 << 30), 1.0).otherwise(0.0)
+    last = F.when(is_open, drawn).otherwise(F.col("part"))
     done = done.union(level.withColumn("part", last))
-    return done.select("key", "repeats", "size", "source_size", "target", "source", (F.floor("rate") + F.col("part")).cast("int").alias("copies"))
+    return done.select(
+        "key",
+        "repeats",
+        "size",
+        "source_size",
+        "target",
+        "source",
+        (F.floor("rate") + F.col("part")).cast("int").alias("copies"),
+    )
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, all columns as they were."""
     taken = copies(docs, weights, share, most).where("copies > 0")
-    rows = keyed(docs).join(taken.select("key", "source", "copies"), "key").where(F.col("row.source").eqNullSafe(F.col("source")))
+    rows = (
+        keyed(docs).join(taken.select("key", "source", "copies"), "key")
+        .where(F.col("row.source").eqNullSafe(F.col("source")))
+    )
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -172,7 +172,9 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
                     found.append((doc_id, start, total, number, offset, len(ids), ids.tobytes()))
                     offset += len(ids)
                 number += 1
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * len(types), types)], names)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * len(types), types)], names
+            )
 
         for batch in batches:
             for at in range(0, len(batch), 256):
@@ -180,7 +182,11 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
                 if not number:
                     number = part["first"][0].as_py()
                 coded = encode([t or "" for t in part["text"].to_pylist()], end_id)
-                yield rows(w for doc_id, ids in zip(part["doc_id"].to_pylist(), coded) for w in packer.add((doc_id, len(ids)), ids))
+                yield rows(
+                    window
+                    for doc_id, ids in zip(part["doc_id"].to_pylist(), coded)
+                    for window in packer.add((doc_id, len(ids)), ids)
+                )
         yield rows(packer.close())
 
     names = [f.split()[0] for f in PIECES.split(", ")]

@@ -52,7 +52,10 @@ STRICT = (
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
 )
 PROPOSALS = (
-    ("email", rf"(?<!{_NAME}){_NAME}++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)?"),
+    (
+        "email",
+        rf"(?<!{_NAME}){_NAME}++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)?",
+    ),
     ("number", r"[+(]?[0-9](?:[\x20().:/-]{0,3}[0-9]){6,}+"),
 )
 
@@ -67,7 +70,19 @@ _CONTEXT = {
 
 def _features(span: Column) -> dict[str, Column]:
     text, before = span["text"], F.lower(span["before"])
-    count = {name: F.regexp_count(text, F.lit(signs)) for name, signs in (("digits", "[0-9]"), ("letters", "[A-Za-z]"), ("dots", r"\."), ("spaces", r"\x20"), ("dashes", "-"), ("brackets", "[()]"), ("groups", "[0-9]+"), ("ats", "@"))}
+    count = {
+        name: F.regexp_count(text, F.lit(signs))
+        for name, signs in (
+            ("digits", "[0-9]"),
+            ("letters", "[A-Za-z]"),
+            ("dots", r"\."),
+            ("spaces", r"\x20"),
+            ("dashes", "-"),
+            ("brackets", "[()]"),
+            ("groups", "[0-9]+"),
+            ("ats", "@"),
+        )
+    }
     return count | {
         "length": F.length(text),
         "plus": text.startswith("+"),
@@ -86,34 +101,67 @@ def detect(docs: DataFrame) -> DataFrame:
     from.
     """
     text = F.coalesce("text", F.lit(""))
-    strict = F.concat(*(labelled(matches(text, pattern, valid), kind, rank) for rank, (kind, pattern, valid) in enumerate(STRICT)))
+    strict = F.concat(
+        *(labelled(matches(text, pattern, valid), kind, rank) for rank, (kind, pattern, valid) in enumerate(STRICT))
+    )
     proposed = F.concat(*(labelled(matches(text, pattern), kind, len(STRICT)) for kind, pattern in PROPOSALS))
-    before = F.transform("proposed", lambda s: s.withField("before", F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))))
+    before = F.transform(
+        "proposed",
+        lambda s: s.withField(
+            "before", F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+        ),
+    )
     found = docs.select("doc_id", "text", strict.alias("strict"), proposed.alias("proposed"))
     # The number is written with the row, so later reads agree on it.
-    found = keep(found.select(F.monotonically_increasing_id().alias("number"), "doc_id", "strict", before.alias("proposed")), "personal-spans")
+    found = keep(
+        found.select(F.monotonically_increasing_id().alias("number"), "doc_id", "strict", before.alias("proposed")),
+        "personal-spans",
+    )
 
     spans = found.select("number", "strict", F.explode("proposed").alias("span"))
     is_strict = F.exists("strict", lambda s: (s["start"] < F.col("span.end")) & (F.col("span.start") < s["end"]))
     features = _features(F.col("span"))
-    rows = spans.select("number", "span", is_strict.cast("double").alias("label"), F.xxhash64("number").alias("order"), *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items()))
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows).select("number", "span", "label", "order", "features")
+    rows = spans.select(
+        "number",
+        "span",
+        is_strict.cast("double").alias("label"),
+        F.xxhash64("number").alias("order"),
+        *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items()),
+    )
+    rows = (
+        VectorAssembler(inputCols=list(features), outputCol="features")
+        .transform(rows)
+        .select("number", "span", "label", "order", "features")
+    )
 
     even = F.pmod("order", F.lit(2)) == 0
-    sample = keep(rows.where(even).orderBy("order", "span.start", "span.end").limit(SAMPLE_SPANS).select("label", "features"), "personal-sample")
+    sample = keep(
+        rows.where(even).orderBy("order", "span.start", "span.end").limit(SAMPLE_SPANS).select("label", "features"),
+        "personal-sample",
+    )
     if sample.select("label").distinct().count() < 2:
         return found.select("doc_id", F.col("strict").alias("spans"))
     trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.2, seed=7).fit(sample.coalesce(4))
-    scored = trees.transform(rows).withColumn("score", vector_to_array("probability")[1]).select("number", "span", "label", "order", "score")
+    scored = (
+        trees.transform(rows)
+        .withColumn("score", vector_to_array("probability")[1])
+        .select("number", "span", "label", "order", "score")
+    )
     threshold = _threshold(scored.where(~even))
     added = scored.where((F.col("label") == 0) & (F.col("score") >= threshold))
     added = added.groupBy("number").agg(F.collect_list(F.col("span").dropFields("before")).alias("added"))
-    return found.join(added, "number", "left").select("doc_id", F.concat("strict", F.coalesce("added", F.slice("strict", 1, 0))).alias("spans"))
+    return (
+        found.join(added, "number", "left")
+        .select("doc_id", F.concat("strict", F.coalesce("added", F.slice("strict", 1, 0))).alias("spans"))
+    )
 
 
 def _threshold(scored: DataFrame) -> float:
     """The lowest score from which on ``PRECISION`` of the spans are right; above 1 if there is none."""
-    steps = scored.groupBy(F.floor(F.col("score") * _STEPS).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    steps = (
+        scored.groupBy(F.floor(F.col("score") * _STEPS).alias("step"))
+        .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    )
     right = total = 0
     best = 2.0
     for row in sorted(steps.collect(), key=lambda r: -r["step"]):  # at most _STEPS + 1 rows

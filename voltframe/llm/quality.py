@@ -77,7 +77,10 @@ def describe(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         step += np.abs(np.diff(part, axis=0)).sum(axis=0) + (np.abs(part[0] - last) if last is not None else 0)
         last = part[-1]
     mean = total / len(rows)
-    return np.concatenate((mean, np.sqrt(np.maximum(square / len(rows) - mean**2, 0)), step / len(rows))).astype(np.float32)
+    return (
+        np.concatenate((mean, np.sqrt(np.maximum(square / len(rows) - mean**2, 0)), step / len(rows)))
+        .astype(np.float32)
+    )
 
 
 @dataclass
@@ -101,9 +104,18 @@ class Model:
 
 def word_table(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """The most frequent words and shapes of ``texts`` with their context vectors, each of length one."""
-    raw = texts.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).where("word <> ''").groupBy("word").count()
+    raw = (
+        texts.select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word"))
+        .where("word <> ''")
+        .groupBy("word")
+        .count()
+    )
     # Shapes are counted over distinct words, so that each word is looked at once.
-    shapes = raw.select(F.pandas_udf(lambda w: w.map(shape), "string")("word").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
+    shapes = (
+        raw.select(F.pandas_udf(lambda w: w.map(shape), "string")("word").alias("word"), "count")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+    )
     top = lambda counted: counted.orderBy(F.desc("count"), "word").limit(WORDS // 2)
     words = [r["word"] for r in top(raw.where(F.col("count") >= LEAST_TEXTS)).union(top(shapes)).collect()]
     own, rows = random_vectors(words), {w: i for i, w in enumerate(words)}
@@ -144,7 +156,9 @@ def fit(texts: DataFrame) -> Model:
     With a single label in ``texts``, or none, scores are near that label, or 0.5.
     """
     words, vectors = word_table(texts)
-    described = texts.select("label", _described(words, vectors)(F.col("text")).alias("x"), F.xxhash64("text").alias("order"))
+    described = texts.select(
+        "label", _described(words, vectors)(F.col("text")).alias("x"), F.xxhash64("text").alias("order")
+    )
     rows = described.toPandas().sort_values(["order", "label"], ignore_index=True)
     x = np.frombuffer(b"".join(rows["x"]), "<f4").reshape(-1, 3 * DIMS)
     y = rows["label"].to_numpy(dtype=np.float32)
@@ -162,7 +176,9 @@ def fit(texts: DataFrame) -> Model:
 def _train(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """Weights of the two layers, by Adam on the log loss; the same rows give the same weights."""
     draw = np.random.default_rng(7)
-    layers = [draw.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
+    layers = [
+        draw.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)
+    ]
     layers = [w.astype(np.float32) for w in layers]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in layers]
     step = 0
@@ -174,7 +190,12 @@ def _train(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
             hidden = np.maximum(a @ layers[0] + layers[1], 0)
             error = (1 / (1 + np.exp(-np.clip(hidden @ layers[2] + layers[3], -30, 30))) - b) / len(b)
             back = np.outer(error, layers[2]) * (hidden > 0)
-            slopes = [a.T @ back + 1e-4 * layers[0], back.sum(axis=0), hidden.T @ error + 1e-4 * layers[2], error.sum(keepdims=True)]
+            slopes = [
+                a.T @ back + 1e-4 * layers[0],
+                back.sum(axis=0),
+                hidden.T @ error + 1e-4 * layers[2],
+                error.sum(keepdims=True),
+            ]
             for w, g, (m, v) in zip(layers, slopes, moments):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
@@ -218,6 +239,15 @@ def training_texts(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_TEXTS
 
     An id with several labels is left out if they differ; rows without a label are too.
     """
-    usable = labels.where(~held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
-    chosen = usable.where("label = other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("doc_id", "label")
+    usable = (
+        labels.where(~held_out() & F.col("quality").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
+    )
+    chosen = (
+        usable.where("label = other")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(limit)
+        .select("doc_id", "label")
+    )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

@@ -34,7 +34,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix takes."""
     found = mixing.copies(read(spark, folder, "documents"))
     return found.select(
-        F.col("key.id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        F.col("key.id").alias("doc_id"),
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.col("copies")).alias("taken"),
         F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int"))).alias("copy"),
     ).drop("copy")
 
@@ -48,7 +52,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, from labels that exclude the held-out quarter."""
     docs = read(spark, folder, "documents")
     model = fitted_quality(docs, read(spark, folder, "labels"))
-    scored = docs.select("doc_id", quality.held_out().alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    scored = docs.select(
+        "doc_id", quality.held_out().alias("held_out"), quality.score(F.col("text"), model).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
@@ -59,13 +65,18 @@ def fitted_quality(docs: DataFrame, labels: DataFrame) -> quality.Model:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in sequences of at most 2048 tokens."""
     pieces = packing.pack(read(spark, folder, "documents"), tokenizer_path())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _counts(spans: Column, kinds: list[str]) -> list[Column]:
     """How many spans of each rank there are, named after the rank's kind."""
     ranks = F.transform(spans, lambda s: s["rank"])
-    return [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(kinds)]
+    return [
+        (F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}")
+        for rank, kind in enumerate(kinds)
+    ]
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +84,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds, by = [rule.kind for rule in secrets.BASE_RULES], ("start", "rank")
     found = secrets.scan(read(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["rank"] < len(kinds))
-    return found.select("row.doc_id", *_counts(F.col("spans"), kinds), F.sha2(listing(base, by), 256).alias("base_sha256"), listing(F.col("spans"), by).alias("spans"))
+    return found.select(
+        "row.doc_id",
+        *_counts(F.col("spans"), kinds),
+        F.sha2(listing(base, by), 256).alias("base_sha256"),
+        listing(F.col("spans"), by).alias("spans"),
+    )
 
 
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +97,12 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds, by = [kind for kind, _, _ in pii.STRICT], ("rank", "start")
     found = pii.detect(read(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["rank"] < len(kinds))
-    return found.select("doc_id", *_counts(F.col("spans"), kinds), F.sha2(listing(base, by), 256).alias("base_sha256"), listing(F.col("spans"), by).alias("spans"))
+    return found.select(
+        "doc_id",
+        *_counts(F.col("spans"), kinds),
+        F.sha2(listing(base, by), 256).alias("base_sha256"),
+        listing(F.col("spans"), by).alias("spans"),
+    )
 
 
 #: Which parts of the crawl to take or leave.
@@ -97,7 +118,9 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url may be used, and the listed rule that says so."""
     judged = urlfilter.judge(read(spark, folder, "pages"), URL_RULES + urlfilter.PATTERN_RULES)
-    return judged.select("row.page_id", "host", "path", F.when(F.col("tier") == 1, F.col("rule")).alias("rule"), "verdict")
+    return judged.select(
+        "row.page_id", "host", "path", F.when(F.col("tier") == 1, F.col("rule")).alias("rule"), "verdict"
+    )
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,17 @@ def trigram_queries(rules: tuple[Rule, ...]) -> list[dict]:
         for i, strings in enumerate(clauses):
             for j, string in enumerate(sorted(strings)):
                 found = trigrams(string)
-                rows += [{"kind": rule.kind, "clauses": len(clauses), "clause": i, "option": j, "needed": len(found), "trigram": t} for t in sorted(found)]
+                rows += [
+                    {
+                        "kind": rule.kind,
+                        "clauses": len(clauses),
+                        "clause": i,
+                        "option": j,
+                        "needed": len(found),
+                        "trigram": t,
+                    }
+                    for t in sorted(found)
+                ]
     return rows
 
 
@@ -127,7 +137,12 @@ def postings(docs: DataFrame, wanted: list[str]) -> DataFrame:
 def candidates(index: DataFrame, queries: list[dict]) -> DataFrame:
     """Documents (``key``) with the ``kinds`` whose trigram queries they meet."""
     wanted = F.broadcast(constant_rows(index.sparkSession, queries))  # as long as the rules are
-    options = index.join(wanted, "trigram").groupBy("key", "kind", "clauses", "clause", "option", "needed").count().where("count = needed")
+    options = (
+        index.join(wanted, "trigram")
+        .groupBy("key", "kind", "clauses", "clause", "option", "needed")
+        .count()
+        .where("count = needed")
+    )
     met = options.groupBy("key", "kind", "clauses").agg(F.count_distinct("clause").alias("met")).where("met = clauses")
     return met.groupBy("key").agg(F.collect_set("kind").alias("kinds"))
 

@@ -112,7 +112,9 @@ def linked_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_
         .agg(F.collect_list("fingerprint").alias("prints")),
         "simhash-tiles",
     )
-    steps = [(i, j) for i in range(-radius, radius + 1) for j in range(-radius, radius + 1) if abs(i) + abs(j) <= radius]
+    steps = [
+        (i, j) for i in range(-radius, radius + 1) for j in range(-radius, radius + 1) if abs(i) + abs(j) <= radius
+    ]
     steps = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in steps if (i, j) >= (0, 0)))
     left = tiles.withColumn("step", F.explode(steps)).select(
         (F.col("high") + F.col("step.i")).alias("high"), (F.col("low") + F.col("step.j")).alias("low"),
@@ -124,7 +126,9 @@ def linked_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for a, b in zip(batch["left"], batch["prints"]):
-                links = near_links(np.asarray(a, np.int64).view(np.uint64), np.asarray(b, np.int64).view(np.uint64), radius)
+                links = near_links(
+                    np.asarray(a, np.int64).view(np.uint64), np.asarray(b, np.int64).view(np.uint64), radius
+                )
                 yield pd.DataFrame(links, columns=["a", "b"])
 
     return pairs.select("left", "prints").mapInPandas(compare, "a long, b long")
@@ -139,8 +143,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     other in steps of ``radius`` bits or fewer. Null and empty texts have
     fingerprint 0. A null id is never the smallest unless the group has no other.
     """
-    prints = keep(docs.select(doc_key().alias("key"), "doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
-    smallest = [F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("key.id").isNull().alias("none"), "key")).alias("first")]
+    prints = keep(
+        docs.select(
+            doc_key().alias("key"), "doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")
+        ),
+        "simhash",
+    )
+    smallest = [
+        F.min("doc_id").alias("component_id"),
+        F.min(F.struct(F.col("key.id").isNull().alias("none"), "key")).alias("first"),
+    ]
     distinct = keep(prints.groupBy("fingerprint").agg(*smallest), "simhash-distinct")
     roots = components(linked_fingerprints(distinct.select("fingerprint"), radius))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
@@ -148,7 +160,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     )
     rooted = keep(rooted, "simhash-rooted")
     groups = rooted.groupBy("root").agg(F.min("component_id").alias("component_id"), F.min("first").alias("first"))
-    named = rooted.select("fingerprint", "root").join(groups, "root").select("fingerprint", "component_id", F.col("first.key").alias("first"))
+    named = (
+        rooted.select("fingerprint", "root")
+        .join(groups, "root")
+        .select("fingerprint", "component_id", F.col("first.key").alias("first"))
+    )
     return prints.join(named, "fingerprint").select("key", "doc_id", "fingerprint", "component_id", "first")
 
 

@@ -36,13 +36,27 @@ def matches(text: Column, pattern: str, valid: Callable[[Column], Column] = lamb
 
 def labelled(spans: Column, kind: str, rank: int) -> Column:
     """The spans with their ``kind`` and its ``rank`` in listings."""
-    return F.transform(spans, lambda s: F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["text"].alias("text")))
+    return F.transform(
+        spans,
+        lambda s: F.struct(
+            F.lit(rank).alias("rank"),
+            F.lit(kind).alias("kind"),
+            s["start"].alias("start"),
+            s["end"].alias("end"),
+            s["text"].alias("text"),
+        ),
+    )
 
 
 def listing(spans: Column, by: Sequence[str]) -> Column:
     """Spans as ``kind:start:end``, sorted by the fields ``by`` and joined by commas."""
-    order = F.array_sort(F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in dict.fromkeys([*by, "end", "kind", "start"])))))
-    return F.array_join(F.transform(order, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    order = F.array_sort(
+        F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in dict.fromkeys([*by, "end", "kind", "start"]))))
+    )
+    return F.array_join(
+        F.transform(order, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
+        ",",
+    )
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:

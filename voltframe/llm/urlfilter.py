@@ -40,7 +40,9 @@ class Rule:
 #: What advertising and tracking addresses look like.
 PATTERN_RULES = tuple(
     Rule(rule, "block", 0)
-    for rule in ("doubleclick.net/", "ads.*/", "adserver.*/", "tracker.*/", "*/ads/", "*/banner/", "*/tracking/", "*/pixel.gif")
+    for rule in (
+        "doubleclick.net/", "ads.*/", "adserver.*/", "tracker.*/", "*/ads/", "*/banner/", "*/tracking/", "*/pixel.gif"
+    )
 )
 
 
@@ -64,15 +66,30 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], default: str = "allow") ->
     rows = rows.withColumn("address", F.concat("host", "path"))
     addresses = rows.where("address <> ''").select("address").distinct()
     # Every url also has the empty token, under which rules without a token are filed.
-    tokens = addresses.select("address", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split("address", "[^A-Za-z0-9]+")))).alias("token"))
+    tokens = addresses.select(
+        "address",
+        F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split("address", "[^A-Za-z0-9]+")))).alias("token"),
+    )
 
-    filed = [{"rule": r.rule, "verdict": r.verdict, "tier": r.tier, "pattern": r.pattern, "token": t} for r in rules for t in r.tokens or [""]]
+    filed = [
+        {"rule": r.rule, "verdict": r.verdict, "tier": r.tier, "pattern": r.pattern, "token": t}
+        for r in rules for t in r.tokens or [""]
+    ]
     filed = F.broadcast(constant_rows(pages.sparkSession, filed))  # as long as the rules are
-    counts = tokens.join(filed.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count("*").alias("urls"))
+    counts = (
+        tokens.join(filed.select("token").distinct(), "token", "left_semi")
+        .groupBy("token")
+        .agg(F.count("*").alias("urls"))
+    )
     rarest = filed.join(F.broadcast(counts), "token", "left").groupBy("rule", "verdict", "tier", "pattern").agg(
         F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token")
     )
     fitting = tokens.join(F.broadcast(rarest), "token").where("address rlike pattern")
-    best = fitting.groupBy("address").agg(F.max(F.struct("tier", F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
+    best = (
+        fitting.groupBy("address")
+        .agg(F.max(F.struct("tier", F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
+    )
     judged = rows.join(best, "address", "left")
-    return judged.select("row", "host", "path", "best.rule", "best.tier", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return judged.select(
+        "row", "host", "path", "best.rule", "best.tier", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    )
