@@ -17,7 +17,9 @@ from voltframe.sources.tables import MissingColumnsError
 
 
 def test_constant_truth_is_told_by_its_values(spark):
-    rows = spark.createDataFrame([(k, 1.1, 1.1 if k == 1 else 2.0) for k in (1, 2) for _ in range(7)], "k int, t double, p double")
+    rows = spark.createDataFrame(
+        [(k, 1.1, 1.1 if k == 1 else 2.0) for k in (1, 2) for _ in range(7)], "k int, t double, p double"
+    )
     assert {r["k"]: r["r2"] for r in mt.regression_metrics(rows, ["k"], "t", "p").collect()} == {1: 1.0, 2: 0.0}
 
 
@@ -28,7 +30,9 @@ def test_constant_mains_give_no_fit(spark):
 
 
 def test_binned_auc_is_null_for_a_single_class(spark):
-    rows = spark.createDataFrame([("a", 0.5, 1), ("a", 0.7, 1), ("b", 0.2, 0), ("b", 0.9, 1)], "g string, proba double, label int")
+    rows = spark.createDataFrame(
+        [("a", 0.5, 1), ("a", 0.7, 1), ("b", 0.2, 0), ("b", 0.9, 1)], "g string, proba double, label int"
+    )
     found = {r["g"]: (r["auc"], r["positives"], r["negatives"]) for r in mt.binned_roc_auc(rows, ["g"]).collect()}
     assert found == {"a": (None, 2, 0), "b": (1.0, 1, 1)}
 
@@ -44,7 +48,9 @@ def test_missing_columns_are_an_error(spark, tmp_path):
 
 def test_scoring_needs_a_store(spark):
     base, store = data_dir("sf0.001"), run_dir(spark, "no_store")
-    for job in (kettle_models.score_kettle_minutes, kettle_models.retune_threshold, pooled_models.score_multilabel_minutes):
+    for job in (
+        kettle_models.score_kettle_minutes, kettle_models.retune_threshold, pooled_models.score_multilabel_minutes
+    ):
         with pytest.raises(stores.MissingStoreError):
             job(spark, base, store)
 

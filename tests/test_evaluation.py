@@ -41,9 +41,14 @@ def test_wide_files_of_either_spelling(spark, tmp_path):
     with open(path, "w") as file:
         file.write("when,site_meter_id,fridge freezer_on,fridge_freezer_on,toaster_on,toaster_proba,mains_w\n"
                    "2024-05-10T00:00:00.000001Z,7,0,1,,0.5,9\n2024-05-10 02:00:00+02:00,7,0,0,1,,9\nsoon,7,1,1,1,1,9\n")
-    found = {(r["ts"], r["appliance"], r["proba"], r["pred_on"]) for r in evaluation.read_wide_predictions(spark, path).collect()}
+    found = {
+        (r["ts"], r["appliance"], r["proba"], r["pred_on"])
+        for r in evaluation.read_wide_predictions(spark, path).collect()
+    }
     first = START + dt.timedelta(microseconds=1)
-    assert found == {(first, "fridge freezer", None, 1), (START, "fridge freezer", None, 0), (START, "toaster", None, 1)}
+    assert found == {
+        (first, "fridge freezer", None, 1), (START, "fridge freezer", None, 0), (START, "toaster", None, 1)
+    }
     with open(path, "w") as file:
         file.write("ts,site_meter_id,mains_w\n2024-05-10,7,1\n")
     with pytest.raises(evaluation.NoDecisionsError):

@@ -52,7 +52,9 @@ def read_wide_predictions(spark: SparkSession, path: str) -> DataFrame:
     if not entries:
         raise NoDecisionsError(f"no appliance's decisions in {path}: {', '.join(table.columns)}")
     ts = F.try_to_timestamp(F.col(f"`{table.columns[0]}`"))
-    rows = table.select(F.col("site_meter_id").cast("long").alias("site_meter_id"), ts.alias("ts"), F.inline(F.array(*entries)))
+    rows = table.select(
+        F.col("site_meter_id").cast("long").alias("site_meter_id"), ts.alias("ts"), F.inline(F.array(*entries))
+    )
     return rows.where("ts is not null and pred_on is not null")
 
 
@@ -87,7 +89,10 @@ def evaluate_predictions(predictions: DataFrame, multi: DataFrame, present: Data
     cleaned.orderBy("site_meter_id", "ts").write.parquet(f"{path}/cleaned")
     labels = [F.struct(F.lit(a).alias("appliance"), ft.on_label(F.col(f"{appliance_key(a)}_w"), ON_WATTS[a]).alias("label"))
               for a in DETECTED]
-    truth = multi.select("site_meter_id", "ts", F.inline(F.array(*labels))).join(present, ["site_meter_id", "appliance"], "left_semi")
+    truth = (
+        multi.select("site_meter_id", "ts", F.inline(F.array(*labels)))
+        .join(present, ["site_meter_id", "appliance"], "left_semi")
+    )
     stored = predictions.sparkSession.read.parquet(f"{path}/cleaned")
     rows = materialize(stored.join(truth, ["site_meter_id", "ts", "appliance"]))
     auc = mt.pooled_roc_auc(rows.where("proba is not null"), ["appliance"]).select("appliance", "auc")
@@ -133,9 +138,19 @@ def detector_version_comparison(spark: SparkSession, base_dir: str, threshold: f
     truth = dt.truth_minutes(t.readings, appliance_catalog(t.meters))
     label = dt.scored_minutes(latest.groupBy(*key).agg(F.max("proba").alias("proba")), truth).select(*key, "label")
     # One row for each minute, with its few versions beside each other.
-    tagged = latest.where("proba is not null").groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("model_tag", "proba"))).alias("versions"))
-    first = tagged.where(F.size("versions") > 1).join(label, key).select("*", F.posexplode("versions").alias("place", "a"))
-    pairs = first.select("appliance", "label", "a", F.explode(F.expr("slice(versions, place + 2, size(versions))")).alias("b"))
+    tagged = (
+        latest.where("proba is not null")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("model_tag", "proba"))).alias("versions"))
+    )
+    first = (
+        tagged.where(F.size("versions") > 1)
+        .join(label, key)
+        .select("*", F.posexplode("versions").alias("place", "a"))
+    )
+    pairs = first.select(
+        "appliance", "label", "a", F.explode(F.expr("slice(versions, place + 2, size(versions))")).alias("b")
+    )
     rows = materialize(pairs.select("appliance", F.col("a.model_tag").alias("tag_a"), F.col("b.model_tag").alias("tag_b"), "label",
                                     F.col("a.proba").alias("proba_a"), F.col("b.proba").alias("proba_b")))
     by = ["appliance", "tag_a", "tag_b"]
@@ -145,9 +160,13 @@ def detector_version_comparison(spark: SparkSession, base_dir: str, threshold: f
     right = {x: on[x] == true for x in "ab"}
     counts = rows.groupBy(*by).agg(
         F.count("*").alias("n_shared"), F.count_if(true).alias("positives"),
-        *(F.count_if(on[x] & true).alias(f"tp_{x}") for x in "ab"), *(F.count_if(on[x] & ~true).alias(f"fp_{x}") for x in "ab"),
-        F.count_if(right["a"] & ~right["b"]).alias("only_a_right"), F.count_if(right["b"] & ~right["a"]).alias("only_b_right"))
-    scored = [f1(F.col(f"tp_{x}"), F.col(f"fp_{x}"), F.col("positives") - F.col(f"tp_{x}")).alias(f"f1_{x}") for x in "ab"]
+        *(F.count_if(on[x] & true).alias(f"tp_{x}") for x in "ab"),
+        *(F.count_if(on[x] & ~true).alias(f"fp_{x}") for x in "ab"),
+        F.count_if(right["a"] & ~right["b"]).alias("only_a_right"),
+        F.count_if(right["b"] & ~right["a"]).alias("only_b_right"))
+    scored = [
+        f1(F.col(f"tp_{x}"), F.col(f"fp_{x}"), F.col("positives") - F.col(f"tp_{x}")).alias(f"f1_{x}") for x in "ab"
+    ]
     return counts.join(aucs[0], by).join(aucs[1], by).select(
         *by, "n_shared", "positives", "auc_a", "auc_b", *scored, "only_a_right", "only_b_right")
 
@@ -157,13 +176,15 @@ def _auc_of(version: str) -> tuple[str, str]:
     return f"p{version} AS ({source})", d.auc_cte(f"p{version}", "appliance, tag_a, tag_b", f"auc{version}")
 
 
+_LIMIT = d.LIMIT_CASE.replace("appliance", "a.appliance")
+
 DETECTOR_VERSION_COMPARISON_SQL = with_ctes(
     *d.TRUTH_BASE, d.TRUTH, d.SCORES,
     """versions AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site_meter_id, ts, appliance, model_tag
                                          ORDER BY emitted_at DESC, proba DESC NULLS LAST) AS rn FROM s)
                  WHERE rn = 1 AND proba IS NOT NULL)""",
     f"""pairs AS (SELECT a.appliance, a.model_tag AS tag_a, b.model_tag AS tag_b, a.proba AS proba_a, b.proba AS proba_b,
-                     CASE WHEN t.truth_w >= {d.LIMIT_CASE.replace('appliance', 'a.appliance')} THEN 1 ELSE 0 END AS label
+                     CASE WHEN t.truth_w >= {_LIMIT} THEN 1 ELSE 0 END AS label
               FROM versions a JOIN versions b USING (site_meter_id, ts, appliance) JOIN truth t USING (site_meter_id, ts, appliance)
               WHERE a.model_tag < b.model_tag)""",
     *_auc_of("a"), *_auc_of("b"),

@@ -30,7 +30,11 @@ def appliance_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     subs = subs.join(zones, "building_id", "left").select("meter_id", "type", "timezone")
     kept = rd.dedup_readings(t.readings.join(subs.select("meter_id"), "meter_id", "left_semi"), fields=rd.MINUTE_FIELDS)
     watts = rd.coerce_watts(F.col("watts"))
-    minutes = kept.groupBy("meter_id", floor_minute("ts").alias("ts")).agg(F.avg(watts).alias("watts")).where("watts is not null")
+    minutes = (
+        kept.groupBy("meter_id", floor_minute("ts").alias("ts"))
+        .agg(F.avg(watts).alias("watts"))
+        .where("watts is not null")
+    )
     on = F.col("watts") >= setting(ON_WATTS, F.col("type"), DEFAULT_ON_WATTS)
     profile = minutes.join(subs, "meter_id").groupBy("type", F.hour(local_time(F.col("ts"), F.col("timezone"))).alias("local_hour")).agg(
         F.count("*").alias("n_minutes"), F.count_if(on).alias("on_minutes"),

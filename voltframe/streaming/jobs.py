@@ -46,7 +46,8 @@ def merge_readings_in_batches(spark: SparkSession, readings: DataFrame, state_di
         arrived = F.lit(False)
         for lo, hi in _spans([b for b, _ in group], secs):
             # Plain comparisons of the column, which Parquet's statistics can answer.
-            arrived |= (F.col("received_at") >= F.timestamp_seconds(F.lit(lo))) & (F.col("received_at") < F.timestamp_seconds(F.lit(hi)))
+            start, end = (F.timestamp_seconds(F.lit(t)) for t in (lo, hi))
+            arrived |= (F.col("received_at") >= start) & (F.col("received_at") < end)
         mg.merge_readings(readings.where(arrived), state_dir, windows={f"{b}+{secs}": n for b, n in group})
     return mg.minute_table(spark, state_dir)
 

@@ -151,7 +151,9 @@ def near_days(days: DataFrame, chosen: list, rows: int) -> list:
                          (end - F.col("rows")).alias("start"))
     following = F.min(F.when(F.col("is_chosen"), F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     previous = F.max(F.when(F.col("is_chosen"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    near = placed.select("period", "is_chosen", (following - F.col("end")).alias("after"), (F.col("start") - previous).alias("before"))
+    near = placed.select(
+        "period", "is_chosen", (following - F.col("end")).alias("after"), (F.col("start") - previous).alias("before")
+    )
     return _touched(near.where(F.col("is_chosen") | (F.col("after") < rows) | (F.col("before") < rows)))
 
 
