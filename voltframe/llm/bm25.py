@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from voltframe.llm.tables import keep
 
-SHARD_DOCS = 8_192
+SHARD_DOCS = 4_096
 #: Documents in a block, words scored by blocks, queries sent out and scored together.
-BLOCK_DOCS, FREQUENT, QUERY_BLOCK, QUERY_STEP = 256, 768, 4_096, 256
+BLOCK_DOCS, FREQUENT, QUERY_BLOCK, QUERY_STEP = 256, 768, 4_096, 64
 _WORD = re.compile(r"[^\W_]+")
 _KNOWN_WORDS = 400_000
 #: Share of a score that single precision may be off by; what it finds is scored again in double.
@@ -194,6 +194,7 @@ def _searcher(queries: pa.Table, frequent: np.ndarray, average: float, k: int, k
                     )
                     found.append((query + start, doc, score))
                 found = [_top(*(np.concatenate(c) for c in zip(*found)), k)]
+                del shard  # before the next one is made
         query, doc, score = found[0]
         yield pa.RecordBatch.from_arrays(
             [pa.array(query_ids[query]), pa.array(doc), pa.array(score)], ["query_id", "doc_id", "score"]
@@ -223,7 +224,7 @@ class Shard:
         self.ids, self.words = row["ids"].values.to_numpy(), row["words"].values.to_numpy()
         self.ends = np.concatenate(([0], np.cumsum(row["counts"].values.to_numpy(), dtype=np.int64)))
         times = read["times"].astype(float)
-        self.docs = read["docs"].astype(np.int64)
+        self.docs = read["docs"]
         self.weights = times * (k1 + 1) / (times + k1 * (1 - b + b * read["lengths"][self.docs] / average))
         self.frequent = frequent
         size = -(-len(self.ids) // BLOCK_DOCS) * BLOCK_DOCS
@@ -236,10 +237,11 @@ class Shard:
         # Documents with the same frequent words lie together, so that blocks differ.
         common = np.argsort(-(table > 0).sum(axis=0), kind="stable")[:12]
         order = np.lexsort((table[: len(self.ids), common] > 0).T) if len(common) else np.arange(len(self.ids))
-        place = np.empty(len(order), dtype=np.int64)
+        place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
         self.docs, self.ids = place[self.docs], self.ids[order]
-        self.exact = np.concatenate((table[order], table[len(order) :]))
+        table[: len(order)] = table[order]
+        self.exact = table
         self.table = self.exact.astype(np.float32)
         self.most = self.table.reshape(-1, BLOCK_DOCS, len(frequent)).max(axis=1)
 
