@@ -78,9 +78,9 @@ def standardize(df: DataFrame, width: int, col: str = "features", out: str = "z"
 
 
 def balanced_weight(label: str = "on", keys=("site_meter_id",), rows: Column | None = None) -> Column:
-    """n / (2 * n_class) over the selected rows of each key (train rows by default)."""
+    """n / (2 * n_class) over the selected rows of each key (train rows by default); null for a class without any."""
     pick = F.col("split") == "train" if rows is None else rows
     whole = Window.partitionBy(*keys)
     n = F.sum(F.when(pick, 1).otherwise(0)).over(whole)
     n_c = F.sum(F.when(pick, 1).otherwise(0)).over(Window.partitionBy(*keys, label))
-    return n.cast("double") / (F.lit(2.0) * n_c)
+    return F.try_divide(n.cast("double"), F.lit(2.0) * n_c)
