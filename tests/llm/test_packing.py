@@ -8,6 +8,7 @@ from voltframe.llm.queries import tokenizer_path
 TRICKY = [
     "don't I'LL we've 'tis", "a.b,c ., ,, .. x.. x., <|endoftext|>", "ΣΑΣ J̌ İx \xc7A", "a\x1cb\x85c\xa0d",
     "日本語 テスト。 мир", "① \xbd x\xb2 12,5 é", "\U0001f600 ok \xdf ẞ",
+    "হয় হয়, पड़", "한 豈見.",  # letters that NFC rewrites
 ]
 
 

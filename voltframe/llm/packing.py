@@ -117,11 +117,11 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(get, words)) + end, dtype="<u4") for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``; those of letters alone need no more than the BPE itself."""
+        """Remember the ids of ``words``; those of letters alone, in NFC, need no more than the BPE itself."""
         known = self.known
-        stopped = [w for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()]
+        stopped = [w for w in words if w[-1:] in (",", ".") and _composed_letters(w[:-1])]
         words = words.difference(stopped).union(w[:-1] for w in stopped).difference(known) | {",", "."}
-        plain = [w for w in words if w.isalpha() and w == w.lower()]
+        plain = [w for w in words if _composed_letters(w) and w == w.lower()]
         signs = " ".join(plain).encode().decode("latin-1").translate(_BYTE_SIGNS)
         ids = np.array(self.letters.encode(signs, add_special_tokens=False).ids, dtype="<u4")
         ends, data = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist(), ids.tobytes()
@@ -133,6 +133,11 @@ class WordEncoder:
             known[word] = known[word[:-1]] + known[word[-1]]
 
 
+def _composed_letters(word: str) -> bool:
+    """Letters alone, and none that NFC would rewrite, perhaps to marks that join a following sign."""
+    return word.isalpha() and unicodedata.is_normalized("NFC", word)
+
+
 def _words(text: str) -> list[str]:
     """The text's words, in lower case if that is what the tokenizer would make of them.
 
