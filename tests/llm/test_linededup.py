@@ -47,3 +47,10 @@ def test_a_line_of_many_documents_stays_in_the_first(spark):
     left = {r["row"]["doc_id"]: r["removed_lines"] for r in linededup.without_blocks(docs).collect()}
     assert left == {i: int(i > 0) for i in range(50)}
     assert linededup.drop_repeated_blocks(empty(spark)).count() == 0
+
+
+def test_blank_lines_do_not_part_a_block(spark):
+    verse = "\n\n".join(prose(20 + i, 6) for i in range(8))
+    docs = documents(spark, [f"{prose(1)}\n{verse}", f"{prose(2)}\n\n{verse}\n \n{prose(3)}"])
+    left = {r["row"]["doc_id"]: (r["text"], r["removed_lines"]) for r in linededup.without_blocks(docs).collect()}
+    assert left == {0: (f"{prose(1)}\n{verse}", 0), 1: (f"{prose(2)}\n\n \n{prose(3)}", 15)}

@@ -92,27 +92,33 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
     block is a run of aligned lines of ``min_words`` words or more in all; shorter
     ones, such as a lone greeting, stay. Earlier means a smaller doc_id, a null id
     being the smallest, then a smaller text hash. Lines are compared without white
-    space at their ends; blank ones never match.
+    space at their ends; blank ones don't count, and go with a block that they lie in.
     """
 
     @F.pandas_udf("array<int>")
     def aligned_places(later: pd.Series, earlier: pd.Series) -> pd.Series:
         return pd.Series([shared_places(a.tolist(), b.tolist()) for a, b in zip(later, earlier)], dtype=object)
 
-    text = docs.select(doc_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = (
-        text.select("key", "line", F.trim(F.regexp_replace("text", r"[\t\r]+", " ")).alias("text"))
-        .where("text <> ''")
+    trimmed = F.transform(
+        F.split("text", "\n"),
+        lambda t, i: F.struct(i.alias("line"), F.trim(F.regexp_replace(t, r"[\t\r]+", " ")).alias("text")),
+    )
+    text = docs.select(
+        doc_key().alias("key"), F.posexplode(F.filter(trimmed, lambda t: t["text"] != "")).alias("nth", "at")
     )
     lines = keep(
-        lines.select(
-            "key", "line", F.xxhash64("text").alias("hash"), word_count(F.col("text")).cast("int").alias("words")
+        text.select(
+            "key",
+            "nth",
+            "at.line",
+            F.xxhash64("at.text").alias("hash"),
+            word_count(F.col("at.text")).cast("int").alias("words"),
         ).distinct(),
         "lines",
     )
     shared = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
     found = keep(lines.join(shared.select("hash", "first"), "hash"), "shared-lines")
-    ordered = F.array_sort(F.collect_list(F.struct("line", "hash", "words")))  # as many as the document has lines
+    ordered = F.array_sort(F.collect_list(F.struct("nth", "line", "hash", "words")))  # as many as the document has lines
     sequences = keep(found.groupBy("key").agg(ordered.alias("lines")), "line-sequences")
     pairs = found.where("key <> first").select("key", "first").distinct()
     earlier = sequences.select(F.col("key").alias("first"), F.col("lines.hash").alias("earlier"))
@@ -122,9 +128,9 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
     gone = (
         aligned.join(sequences, "key")
         .select("key", F.explode(F.transform("places", lambda p: F.get("lines", p))).alias("at"))
-        .select("key", "at.line", "at.words")
+        .select("key", "at.nth", "at.line", "at.words")
     )
-    runs = gone.withColumn("run", F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line")))
+    runs = gone.withColumn("run", F.col("nth") - F.row_number().over(Window.partitionBy("key").orderBy("nth")))
     blocks = (
         runs.groupBy("key", "run")
         .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
