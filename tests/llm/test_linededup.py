@@ -54,3 +54,29 @@ def test_blank_lines_do_not_part_a_block(spark):
     docs = documents(spark, [f"{prose(1)}\n{verse}", f"{prose(2)}\n\n{verse}\n \n{prose(3)}"])
     left = {r["row"]["doc_id"]: (r["text"], r["removed_lines"]) for r in linededup.without_blocks(docs).collect()}
     assert left == {0: (f"{prose(1)}\n{verse}", 0), 1: (f"{prose(2)}\n\n \n{prose(3)}", 15)}
+
+
+def test_parts_cover_every_shared_run():
+    draw = random.Random(6)
+    for _ in range(200):
+        words = [draw.randrange(1, 15) for _ in range(12)]
+        found = linededup.parts(list(range(12)), words, 10)
+        for a in range(12):
+            for b in range(a, 12):
+                if sum(words[a : b + 1]) >= 10:
+                    inside = [range(c, d + 1) for c, d in found if a <= c and d <= b]
+                    assert {i for part in inside for i in part} == set(range(a, b + 1))
+        assert all(sum(words[c : d + 1]) >= 10 for c, d in found)
+
+
+def test_only_blocks_that_one_earlier_document_has_are_removed(spark):
+    short = [prose(40 + i, 6) for i in range(4)]
+    texts = [
+        f"{short[0]}\n{prose(1)}\n{short[1]}",
+        f"{short[2]}\n{prose(2)}",
+        f"{short[0]}\n{short[1]}\n{prose(3)}",  # one document has both lines, but apart
+        f"{short[1]}\n{short[2]}\n{prose(4)}",  # two documents have a line each
+        f"{short[2]}\n{short[0]}\n{short[1]}\n{prose(5)}",  # the third document has the last two
+    ]
+    left = {r["row"]["doc_id"]: r["text"] for r in linededup.without_blocks(documents(spark, texts)).collect()}
+    assert left == {**dict(enumerate(texts)), 4: f"{short[2]}\n{prose(5)}"}

@@ -1,11 +1,12 @@
 """Removing passages that an earlier document already has, by pairwise alignment.
 
-Each line that several documents share points its later documents to the first
-one that has it, so a line in a thousand documents makes a thousand pairs, not
-their square. The shared lines of a pair are aligned by patience diff: lines that
-both documents have once are put in order by a longest increasing sequence, and
-the gaps between them are aligned likewise. Aligned blocks go from the later
-document; the first document of a line always keeps it.
+A passage is a run of lines with a least number of words. Its shortest parts of
+that size are hashed, and each part points its later documents to the first one
+that has it whole, so a part in a thousand documents makes a thousand pairs, not
+their square. All copies of such parts go from the later document. The shared lines
+of a pair are then aligned by patience diff: lines that both documents have once are
+put in order by a longest increasing sequence, and the gaps between them are aligned
+likewise. Short lines go too where they align next to the same neighbour in both.
 """
 
 from __future__ import annotations
@@ -68,36 +69,88 @@ def _anchors(later: list[int], earlier: list[int], a: int, b: int, c: int, d: in
     return found[::-1]
 
 
-def shared_places(later: list[int], earlier: list[int]) -> list[int]:
-    """Places in ``later`` of lines that align with ``earlier``, passages in another order included."""
-    places, found = list(range(len(later))), []
+def shared_places(later: list[int], earlier: list[int]) -> dict[int, int]:
+    """Places in ``later`` of lines that align with ``earlier``, and theirs there, passages in another order included."""
+    places, others, found = list(range(len(later))), list(range(len(earlier))), {}
     common = set(later) & set(earlier)
     while common:
         places = [i for i in places if later[i] in common]
-        earlier = [x for x in earlier if x in common]
-        pairs = patience([later[i] for i in places], earlier)
-        found += [places[i] for i, _ in pairs]
-        mine, theirs = {i for i, _ in pairs}, {j for _, j in pairs}
-        places = [p for i, p in enumerate(places) if i not in mine]
-        earlier = [x for j, x in enumerate(earlier) if j not in theirs]
-        common = {later[i] for i in places} & set(earlier)
+        others = [j for j in others if earlier[j] in common]
+        pairs = patience([later[i] for i in places], [earlier[j] for j in others])
+        found |= {places[i]: others[j] for i, j in pairs}
+        places = [i for i in places if i not in found]
+        taken = {j for _, j in pairs}
+        others = [p for j, p in enumerate(others) if j not in taken]
+        common = {later[i] for i in places} & {earlier[j] for j in others}
     return found
 
 
+def parts(nth: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """First and last places of the shortest runs of ``min_words`` words from each line on and up to each line.
+
+    Documents that share a longer run share parts that cover all of it. ``nth``
+    numbers the lines; a run has no gaps there.
+    """
+    found, begin, first, total = [], 0, 0, 0
+    for last, count in enumerate(words):
+        if last and nth[last] != nth[last - 1] + 1:
+            begin, first, total = last, last, 0
+        total += count
+        if total < min_words and first > begin:  # the shortest up to this line began a line before
+            found.append((first - 1, last))
+        while total >= min_words:
+            found.append((first, last))
+            total -= words[first]
+            first += 1
+    return found
+
+
+def with_neighbours(
+    later: list[int], later_nth: list[int], earlier: list[int], earlier_nth: list[int], held: list[tuple[int, int]]
+) -> list[int]:
+    """Places in ``later`` of the parts ``held`` by ``earlier``, and of lines that both have next to them."""
+    found, known = {i for first, last in held for i in range(first, last + 1)}, set(earlier)
+    edges = {k for i in found for k in (i - 1, i + 1) if 0 <= k < len(later)} - found
+    if not any(later[k] in known for k in edges):
+        return list(found)
+    aligned = shared_places(later, earlier)
+
+    def beside(i: int, k: int) -> bool:
+        return (
+            i in aligned
+            and k in aligned
+            and abs(later_nth[i] - later_nth[k]) == 1 == abs(earlier_nth[aligned[i]] - earlier_nth[aligned[k]])
+        )
+
+    for step in (1, -1):
+        for i in list(found):
+            while i + step not in found and beside(i, i + step):
+                i += step
+                found.add(i)
+    return list(found)
+
+
 def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Blocks of lines that an earlier document has too.
 
     One row for each document that loses lines: ``key`` (see ``doc_key``) and
     ``blocks``, an array of structs with the first and last line number, from 0. A
-    block is a run of aligned lines of ``min_words`` words or more in all; shorter
-    ones, such as a lone greeting, stay. Earlier means a smaller doc_id, a null id
+    block holds runs of ``min_words`` words or more that one earlier document has as
+    well, line by line; shorter ones, such as a lone greeting, stay. Earlier means a smaller doc_id, a null id
     being the smallest, then a smaller text hash. Lines are compared without white
     space at their ends; blank ones don't count, and go with a block that they lie in.
     """
 
+    @F.pandas_udf("array<array<int>>")
+    def line_parts(nth: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([parts(n.tolist(), w.tolist(), min_words) for n, w in zip(nth, words)], dtype=object)
+
     @F.pandas_udf("array<int>")
-    def aligned_places(later: pd.Series, earlier: pd.Series) -> pd.Series:
-        return pd.Series([shared_places(a.tolist(), b.tolist()) for a, b in zip(later, earlier)], dtype=object)
+    def repeated_places(
+        later: pd.Series, later_nth: pd.Series, earlier: pd.Series, earlier_nth: pd.Series, held: pd.Series
+    ) -> pd.Series:
+        rows = zip(later, later_nth, earlier, earlier_nth, held)
+        return pd.Series([with_neighbours(*(c.tolist() for c in row)) for row in rows], dtype=object)
 
     trimmed = F.transform(
         F.split("text", "\n"),
@@ -117,29 +170,41 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
         "lines",
     )
     shared = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
-    found = keep(lines.join(shared.select("hash", "first"), "hash"), "shared-lines")
+    found = lines.join(shared.select("hash"), "hash")
     ordered = F.array_sort(F.collect_list(F.struct("nth", "line", "hash", "words")))  # as many as the document has lines
     sequences = keep(found.groupBy("key").agg(ordered.alias("lines")), "line-sequences")
-    pairs = found.where("key <> first").select("key", "first").distinct()
-    earlier = sequences.select(F.col("key").alias("first"), F.col("lines.hash").alias("earlier"))
+    hashed = F.transform(
+        "parts",
+        lambda p: F.struct(
+            p.alias("part"), F.xxhash64(F.slice("lines.hash", p[0] + 1, p[1] - p[0] + 1)).alias("hash")
+        ),
+    )
+    passages = keep(
+        sequences.withColumn("parts", line_parts("lines.nth", "lines.words")).select("key", F.inline(hashed)),
+        "passages",
+    )
+    holders = (
+        passages.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
+    )
+    pairs = (
+        passages.join(holders.select("hash", "first"), "hash")
+        .where("key <> first")
+        .groupBy("key", "first")
+        .agg(F.collect_list("part").alias("held"))
+    )
+    earlier = sequences.select(F.col("key").alias("first"), F.col("lines").alias("earlier"))
     both = pairs.join(sequences, "key").join(earlier, "first")
-    places = both.select("key", F.explode(aligned_places(F.col("lines.hash"), "earlier")).alias("place"))
+    repeated = repeated_places("lines.hash", "lines.nth", "earlier.hash", "earlier.nth", "held")
+    places = both.select("key", F.explode(repeated).alias("place"))
     aligned = places.distinct().groupBy("key").agg(F.collect_list("place").alias("places"))
     gone = (
         aligned.join(sequences, "key")
         .select("key", F.explode(F.transform("places", lambda p: F.get("lines", p))).alias("at"))
-        .select("key", "at.nth", "at.line", "at.words")
+        .select("key", "at.nth", "at.line")
     )
     runs = gone.withColumn("run", F.col("nth") - F.row_number().over(Window.partitionBy("key").orderBy("nth")))
-    blocks = (
-        runs.groupBy("key", "run")
-        .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
-    )
-    return (
-        blocks.where(F.col("words") >= min_words)
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("blocks"))
-    )
+    blocks = runs.groupBy("key", "run").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    return blocks.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("blocks"))
 
 
 def without_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
