@@ -80,3 +80,11 @@ def test_only_blocks_that_one_earlier_document_has_are_removed(spark):
     ]
     left = {r["row"]["doc_id"]: r["text"] for r in linededup.without_blocks(documents(spark, texts)).collect()}
     assert left == {**dict(enumerate(texts)), 4: f"{short[2]}\n{prose(5)}"}
+
+
+def test_every_further_copy_is_removed(spark):
+    passage = f"{prose(50, 12)}\n{prose(51, 5)}\n{prose(52, 6)}"
+    twice = [f"{prose(60 + i)}\n{passage}\n{prose(70 + i)}\n{passage}" for i in range(2)]
+    docs = documents(spark, [passage, *twice])
+    left = {r["row"]["doc_id"]: r["text"] for r in linededup.without_blocks(docs).collect()}
+    assert left == {0: passage, 1: f"{prose(60)}\n{prose(70)}", 2: f"{prose(61)}\n{prose(71)}"}
