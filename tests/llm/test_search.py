@@ -38,6 +38,24 @@ def test_vector_search_finds_the_nearest(spark, monkeypatch, vectors):
     assert hits / 300 > 0.95
 
 
+def test_noisy_copies_of_a_vector_are_found():
+    draw = np.random.default_rng(3)
+    wide = draw.normal(size=(2000, 64))
+    wide[1:2000:2] = wide[0] + 0.05 * draw.normal(size=(1000, 64))
+    unit = (wide / np.linalg.norm(wide, axis=1, keepdims=True)).astype(np.float32)
+    graphs = [hnsw.link(unit[:size]) for size in hnsw.levels(len(unit))]
+    reached, todo = {0}, [0]
+    while todo:
+        new = set(graphs[0][todo.pop()].tolist()) - reached - {-1}
+        reached |= new
+        todo += new
+    assert len(reached) == 2000
+    copies = unit[1:2000:2]
+    want = np.argsort(-(copies @ unit.T), axis=1)[:, :6].tolist()
+    hits = sum(len(set(a) & set(b)) for a, b in zip(hnsw.nearest(unit, graphs, copies).tolist(), want))
+    assert hits / 6000 > 0.95
+
+
 def test_equal_vectors_go_by_id_and_unusable_ones_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0]) for i in range(100)] + [

@@ -2,8 +2,9 @@
 
 Vectors are dealt into shards of bounded size. Each shard's graph has levels: all
 vectors on the lowest, a sixteenth of a level's on the next. On every level a
-vector links to near vectors that came before it, chosen to lie in different
-directions, and they link back. A search starts at the first vector of the top
+vector links to near vectors that came before it, first to some in different
+directions, then to the nearest of the others, and they link back. Those that no
+full vector links back to hang in a tree from their nearest. A search starts at the first vector of the top
 level and keeps the best few it has met; every shard answers every query, and the
 answers are merged by exact cosine.
 """
@@ -50,7 +51,7 @@ def link(vectors: np.ndarray) -> np.ndarray:
         sims = np.take_along_axis(sims, close, 1)
         chosen = _spread(vectors, close, sims)
         order = np.argsort(~chosen, axis=1, kind="stable")[:, :LINKS]
-        keep_ = np.take_along_axis(chosen, order, 1)
+        keep_ = np.isfinite(np.take_along_axis(sims, order, 1))  # the nearest passed over fill free places
         graph[places, : order.shape[1]] = np.where(keep_, np.take_along_axis(close, order, 1), -1)
         near[places, : order.shape[1]] = np.where(keep_, np.take_along_axis(sims, order, 1), -np.inf)
     _link_back(graph, near)
@@ -73,15 +74,28 @@ def _spread(vectors: np.ndarray, close: np.ndarray, sims: np.ndarray) -> np.ndar
 
 
 def _link_back(graph: np.ndarray, near: np.ndarray) -> None:
-    """Fill each vector's free places with the nearest of those that link to it."""
+    """Fill each vector's free places with the nearest of those that link to it.
+
+    The last three places are for trees of vectors that got no such link: a vector's
+    first one, and two below each. So every vector is reached from the first.
+    """
     source, slot = np.nonzero(graph[:, :LINKS] >= 0)
     target, sims = graph[source, slot], near[source, slot]
     order = np.lexsort((-sims, target))
     source, target = source[order], target[order]
     rank = np.arange(len(target)) - np.searchsorted(target, target)
     free = (graph >= 0).sum(axis=1)
-    fits = free[target] + rank < WIDTH
+    fits = free[target] + rank < WIDTH - 3
     graph[target[fits], (free[target] + rank)[fits]] = source[fits]
+    left = np.setdiff1d(np.arange(1, len(graph)), source[fits])
+    left = left[np.lexsort((-near[left, 0], graph[left, 0]))]
+    nearest_ = graph[left, 0]
+    first = np.searchsorted(nearest_, nearest_)
+    rank = np.arange(len(left)) - first
+    above = np.where(rank == 0, nearest_, left[first + np.maximum(rank - 1, 0) // 2])
+    place = np.where(rank == 0, WIDTH - 3, WIDTH - 2 + (rank - 1) % 2)
+    new = ~(graph[above] == left[:, None]).any(axis=1)
+    graph[above[new], place[new]] = left[new]
 
 
 def search(
