@@ -84,8 +84,8 @@ def test_fit_each_keeps_key_order(spark):
 
 
 def test_no_fit_ready_appliance_gives_empty_predictions(spark):
-    rows = spark.createDataFrame([(1, None, "kettle", "train", 0, [0.0])],
-                                 "site_meter_id bigint, ts timestamp, appliance string, split string, label int, "
+    rows = spark.createDataFrame([(1, None, "train", [0, None, None, None], [0.0])],
+                                 "site_meter_id bigint, ts timestamp, split string, labels array<int>, "
                                  "features array<double>")
     out = logistic_test_predictions(rows, 1, [])
     assert out.count() == 0

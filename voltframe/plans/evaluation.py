@@ -109,7 +109,7 @@ def model_prediction_evaluation(spark: SparkSession, base_dir: str, store: str |
     """Evaluate the stored appliance networks' cleaned decisions against sub-meter truth.
 
     A named ``store`` without a manifest is an error; if none is named, the networks
-    are trained and stored first unless an earlier run has done so. ``predictions``,
+    are trained on the folder's readings and stored first. ``predictions``,
     as from ``read_wide_predictions``, may take the networks' place.
     """
     prepare(spark)
@@ -117,10 +117,7 @@ def model_prediction_evaluation(spark: SparkSession, base_dir: str, store: str |
     if predictions is None:
         if store is None:
             store = multilabel_store(spark, base_dir)
-            try:
-                stores.published(spark, store)
-            except stores.MissingStoreError:
-                train_multilabel_mlp(spark, base_dir, store)
+            train_multilabel_mlp(spark, base_dir, store)
         predictions = score_multilabel_minutes(spark, base_dir, store)
     predictions.orderBy("site_meter_id", "ts").write.parquet(f"{path}/raw")
     raw = spark.read.parquet(f"{path}/raw").select("site_meter_id", "ts", "appliance", "proba", "pred_on")
