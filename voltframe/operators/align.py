@@ -1,9 +1,11 @@
 """Aligned one-minute tables: mains beside appliance channels, per supply.
 
 Readings are restricted to the chosen channels (a join against the small
-channel table) before any shuffle.  After de-duplication the rows are
-partitioned by supply; the supply holds at most a handful of channels, so its
-minute rows are bounded by the length of the time span, and the slice, the
+channel table) and to their supply's time slice before any shuffle.  The slices
+come from a first look at the channels' reading times alone; their overall
+bounds reach the scan, so files outside them are skipped.  After de-duplication
+the rows are partitioned by supply; the supply holds at most a handful of
+channels, so its minute rows are bounded by the length of the slice, and the
 alignment, the gap filling and all feature windows run in that partitioning.
 """
 
@@ -13,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.appliance import DETECTED, appliance_key
-from voltframe.functions.timeutil import add_days
+from voltframe.functions.timeutil import add_days, floor_minute
 from voltframe.operators.catalog import meter_selection, site_meters, target_appliance
-from voltframe.operators.readings import MINUTE_FIELDS, dedup_readings, densify, minute_bins
+from voltframe.operators.readings import MINUTE_FIELDS, dedup_readings, densify, minute_bins, minute_values
+from voltframe.session import materialize
 
 MAINS = "mains"
 
@@ -33,21 +36,40 @@ def channel_minutes(readings: DataFrame, channels: DataFrame) -> DataFrame:
                        carry=tuple(c for c in extra if c != "site_meter_id"))
 
 
-def slice_within_supply(minutes: DataFrame, offset_days: float = 0.0,
-                        length_days: float = 14.0) -> DataFrame:
-    """Keep minute rows in [start, start + length) per supply.
+def supply_slices(readings: DataFrame, channels: DataFrame, offset_days: float = 0.0,
+                  length_days: float = 14.0) -> DataFrame:
+    """The channels with their supply's slice ``[_start, _end)`` and ``_until``, its last minute there.
 
-    ``start`` is the first raw reading time of the supply's mains channel plus
-    ``offset_days``; it is a window aggregate over the supply's partition, so
-    no join is needed.  Requires a ``channel`` column naming the mains rows.
+    ``_start`` is the first raw reading time of the supply's mains channel plus
+    ``offset_days``.  ``_until`` is the latest minute in the slice that lies
+    between any channel's first and last reading, whether or not it has one.
+    Supplies without mains readings are left out.
     """
+    seen = readings.select("meter_id", "ts").join(channels.select("meter_id"), "meter_id")
+    times = seen.groupBy("meter_id").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     supply = Window.partitionBy("site_meter_id")
-    first = F.min(F.when(F.col("channel") == MAINS, F.col("first_ts"))).over(supply)
-    start = add_days(first, offset_days)
-    end = add_days(first, offset_days + length_days)
-    return (minutes.withColumn("_start", start).withColumn("_end", end)
-            .where((F.col("ts") >= F.col("_start")) & (F.col("ts") < F.col("_end")))
-            .drop("_start", "_end"))
+    mains = F.min(F.when(F.col("channel") == MAINS, F.col("_first"))).over(supply)
+    sliced = channels.join(times, "meter_id").select(
+        "*", add_days(mains, offset_days).alias("_start"), add_days(mains, offset_days + length_days).alias("_end"))
+    first, last = floor_minute(F.col("_first")), floor_minute(F.col("_last"))
+    before_end = floor_minute(F.timestamp_micros(F.unix_micros("_end") - 1))
+    inside = (last >= F.col("_start")) & (first < F.col("_end"))
+    until = F.max(F.when(inside, F.least(last, before_end))).over(supply)
+    return sliced.withColumn("_until", until).drop("_first", "_last").where("_start is not null")
+
+
+def sliced_minutes(readings: DataFrame, channels: DataFrame, offset_days: float = 0.0,
+                   length_days: float = 14.0) -> DataFrame:
+    """Mean watts per channel and minute within each supply's slice; minutes without readings are left out."""
+    slices = materialize(supply_slices(readings, channels, offset_days, length_days))
+    low, high = slices.agg(F.unix_micros(F.min("_start")), F.unix_micros(F.max("_end"))).first()
+    within = readings.where((F.col("ts") >= F.timestamp_micros(F.lit(low or 0)))
+                            & (F.col("ts") < F.timestamp_micros(F.lit((high or 0) + 60_000_000))))
+    minute = floor_minute(F.col("ts"))
+    chosen = within.join(slices, "meter_id").where((minute >= F.col("_start")) & (minute < F.col("_end")))
+    carry = tuple(c for c in slices.columns if c not in ("meter_id", "_start", "_end"))
+    kept = dedup_readings(chosen, carry=carry, fields=MINUTE_FIELDS, unit="site_meter_id")
+    return minute_values(kept, ["site_meter_id", "meter_id"], carry=carry)
 
 
 def time_slice(minutes: DataFrame, readings: DataFrame, catalog: DataFrame, offset_days: float = 0.0,
@@ -82,8 +104,7 @@ def pair_channels(catalog: DataFrame, preferred: str = "kettle") -> DataFrame:
 def pair_table(readings: DataFrame, catalog: DataFrame, offset_days: float = 0.0,
                length_days: float = 14.0, preferred: str = "kettle") -> DataFrame:
     """Mains power beside the target appliance's power, minutes where both exist."""
-    minutes = channel_minutes(readings, pair_channels(catalog, preferred))
-    sliced = slice_within_supply(minutes, offset_days, length_days)
+    sliced = sliced_minutes(readings, pair_channels(catalog, preferred), offset_days, length_days)
     aligned = sliced.groupBy("site_meter_id", "building_id", "target", "ts").agg(
         F.max(F.when(F.col("channel") == MAINS, F.col("watts"))).alias("mains_w"),
         F.max(F.when(F.col("channel") == "target", F.col("watts"))).alias("target_w"))
@@ -116,12 +137,11 @@ def multi_table(readings: DataFrame, catalog: DataFrame, appliances=DETECTED,
     has no meter for is an all-null column.
     """
     names = [a.strip().lower() for a in appliances]
-    minutes = channel_minutes(readings, multi_channels(catalog, names))
-    sliced = slice_within_supply(minutes, offset_days, length_days)
+    sliced = sliced_minutes(readings, multi_channels(catalog, names), offset_days, length_days)
     cols = {MAINS: "mains_w", **{n: f"{appliance_key(n)}_w" for n in names}}
-    wide = sliced.groupBy("site_meter_id", "building_id", "ts").agg(
+    wide = sliced.groupBy("site_meter_id", "building_id", "_until", "ts").agg(
         *[F.max(F.when(F.col("channel") == ch, F.col("watts"))).alias(out) for ch, out in cols.items()])
-    grid = densify(wide, ["site_meter_id"], values=list(cols.values()))
+    grid = densify(wide, ["site_meter_id"], values=list(cols.values()), until="_until")
     w = Window.partitionBy("site_meter_id").orderBy("ts")
     filled = grid.select("site_meter_id", "building_id", "ts",
                          *[forward_fill(c, fill_limit, w).alias(c) for c in cols.values()])

@@ -46,28 +46,31 @@ def parsed_readings(readings: DataFrame) -> DataFrame:
                            value.isNotNull().alias("valid"))
 
 
-def minute_bins(kept: DataFrame, unit: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+def minute_values(kept: DataFrame, unit: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Mean watts per meter and minute of already de-duplicated readings.
 
     ``unit`` starts with the column that ``kept`` is partitioned by
     (``["meter_id"]`` or ``["site_meter_id", "meter_id"]``; see
     ``dedup_readings``), so neither this nor later windows need a second shuffle.
-    ``first_ts`` keeps the earliest raw timestamp of the minute.
     """
     keys = list(dict.fromkeys([*unit, "meter_id", "building_id", *carry]))
-    binned = (kept.withColumn("_w", coerce_watts(F.col("watts")))
-              .groupBy(*keys, floor_minute(F.col("ts")).alias("ts"))
-              .agg(F.avg("_w").alias("watts"),
-                   F.count(F.lit(1)).alias("n_readings"),
-                   F.min("ts").alias("first_ts")))
-    return densify(binned, list(dict.fromkeys([*unit, "meter_id"])),
-                   values=["watts", "first_ts"], zero=["n_readings"])
+    return (kept.withColumn("_w", coerce_watts(F.col("watts")))
+            .groupBy(*keys, floor_minute(F.col("ts")).alias("ts"))
+            .agg(F.avg("_w").alias("watts"), F.count(F.lit(1)).alias("n_readings")))
+
+
+def minute_bins(kept: DataFrame, unit: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """``minute_values`` and the empty minutes between each meter's first and last one."""
+    return densify(minute_values(kept, unit, carry), list(dict.fromkeys([*unit, "meter_id"])),
+                   values=["watts"], zero=["n_readings"])
 
 
 def densify(df: DataFrame, keys: list[str], values: list[str], zero: list[str] = (),
-            ts: str = "ts") -> DataFrame:
+            ts: str = "ts", until: str | None = None) -> DataFrame:
     """Add the empty minutes between each key's first and last row.
 
+    With ``until``, a column with a time fixed per key, they go on up to that minute.
+
     Each row is expanded into itself plus the empty minutes up to the next
     row of its key (found with ``lead``), so no grid table or join is needed.
     Generated rows have null ``values`` and 0 in ``zero`` columns; other
@@ -75,7 +78,8 @@ def densify(df: DataFrame, keys: list[str], values: list[str], zero: list[str] =
     """
     w = Window.partitionBy(*keys).orderBy(ts)
     nxt = F.lead(ts).over(w)
-    gap = F.when(nxt.isNull(), F.lit(0)).otherwise(
+    after = ((F.unix_seconds(F.col(until)) - F.unix_seconds(F.col(ts))) / 60).cast("int") if until else F.lit(0)
+    gap = F.when(nxt.isNull(), after).otherwise(
         ((F.unix_seconds(nxt) - F.unix_seconds(F.col(ts))) / 60).cast("int") - 1)
     staged = df.withColumn("_gap", F.greatest(gap, F.lit(0)))
     spread = staged.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_gap"))))
