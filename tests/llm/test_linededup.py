@@ -88,3 +88,34 @@ def test_every_further_copy_is_removed(spark):
     docs = documents(spark, [passage, *twice])
     left = {r["row"]["doc_id"]: r["text"] for r in linededup.without_blocks(docs).collect()}
     assert left == {0: passage, 1: f"{prose(60)}\n{prose(70)}", 2: f"{prose(61)}\n{prose(71)}"}
+
+
+def test_all_shared_runs_are_removed(spark):
+    draw = random.Random(8)
+    lines = [prose(80 + i, n) for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 12])]
+    texts = [[draw.choice(lines) for _ in range(draw.randrange(1, 14))] for _ in range(90)]
+    docs = documents(spark, ["\n".join(t) for t in texts])
+    removed = {r["key"]["id"]: r["blocks"] for r in linededup.repeated_blocks(docs).collect()}
+    for d, text in enumerate(texts):
+        runs = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1)]
+        known = {tuple(t[a:b]) for t in texts[:d] for a in range(len(t)) for b in range(a + 1, len(t) + 1)}
+        long = [(a, b) for a, b in runs if len(" ".join(text[a:b]).split()) >= 10]
+        wanted = {i for a, b in long if tuple(text[a:b]) in known for i in range(a, b)}
+        gone = {i for b in removed.get(d, []) for i in range(b["first"], b["last"] + 1)}
+        assert gone >= wanted
+        for i in gone - wanted:  # a short line beside a block, next to the same line in an earlier document
+            near = [text[k] for k in (i - 1, i + 1) if k in gone]
+            assert any((text[i], n) in known or (n, text[i]) in known for n in near)
+
+
+def test_blocks_come_from_the_alignment(monkeypatch):
+    later = {"hash": [1, 2, 3, 9, 4], "nth": [0, 1, 2, 3, 4], "words": [5] * 5}
+    earlier = {"hash": [7, 1, 2, 3, 4], "nth": [0, 1, 2, 3, 4], "words": [5] * 5}
+    assert sorted(linededup.aligned_blocks(later, earlier, [(0, 1, 1)], 10)) == [0, 1, 2]
+    monkeypatch.setattr(linededup, "patience", lambda *_: [])
+    monkeypatch.setattr(linededup, "shared_places", lambda *_: {})
+    assert linededup.aligned_blocks(later, earlier, [(0, 1, 1)], 10) == []
+
+
+def test_partners_are_found_through_rare_parts():
+    assert linededup.rarest_cover([900, 2, 5], [(0, 1), (1, 2), (0, 1)]) == [1, 2]

@@ -1,12 +1,12 @@
 """Removing passages that an earlier document already has, by pairwise alignment.
 
-A passage is a run of lines with a least number of words. Its shortest parts of
-that size are hashed, and each part points its later documents to the first one
-that has it whole, so a part in a thousand documents makes a thousand pairs, not
-their square. All copies of such parts go from the later document. The shared lines
-of a pair are then aligned by patience diff: lines that both documents have once are
-put in order by a longest increasing sequence, and the gaps between them are aligned
-likewise. Short lines go too where they align next to the same neighbour in both.
+A passage is a run of lines with a least number of words. Its shortest parts of that size
+are hashed, and each document's rarest shared parts that between them reach all of its
+shared lines name its partners: the first documents that have them. So a passage in a
+thousand documents makes a thousand pairs, not their square. The lines of a pair are
+aligned by patience diff: lines that both documents have once are put in order by a
+longest increasing sequence, and the gaps between them are aligned likewise. Aligned
+blocks that are long enough go from the later document.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from bisect import bisect_left
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.tables import doc_key, keep, keyed, word_count
@@ -105,22 +105,52 @@ def parts(nth: list[int], words: list[int], min_words: int) -> list[tuple[int, i
     return found
 
 
-def with_neighbours(
-    later: list[int], later_nth: list[int], earlier: list[int], earlier_nth: list[int], held: list[tuple[int, int]]
-) -> list[int]:
-    """Places in ``later`` of the parts ``held`` by ``earlier``, and of lines that both have next to them."""
-    found, known = {i for first, last in held for i in range(first, last + 1)}, set(earlier)
-    edges = {k for i in found for k in (i - 1, i + 1) if 0 <= k < len(later)} - found
-    if not any(later[k] in known for k in edges):
-        return list(found)
-    aligned = shared_places(later, earlier)
+def rarest_cover(counts: list[int], spans: list[tuple[int, int]]) -> list[int]:
+    """Which of the parts ``spans`` reach all places that any of them has, taking parts of few documents first."""
+    found, reached = [], set()
+    for k in sorted(range(len(spans)), key=lambda k: (counts[k], spans[k])):
+        places = range(spans[k][0], spans[k][1] + 1)
+        if not reached.issuperset(places):
+            reached.update(places)
+            found.append(k)
+    return found
+
+
+def aligned_blocks(later: dict, earlier: dict, held: list[tuple[int, int, int]], min_words: int) -> list[int]:
+    """Places in ``later`` of blocks of ``min_words`` words or more that align with ``earlier`` line by line.
+
+    Both have lists ``hash``, ``nth`` and ``words`` of their lines. ``held`` are the parts that made
+    them a pair: first and last place in ``later``, and the first in ``earlier``. Those that
+    aligned in pieces, such as a passage's further copies, are aligned by themselves. Short lines
+    beside a block go with it where they align next to the same neighbour, in whichever order.
+    """
+    found: set[int] = set()
+    block: list[int] = []
+
+    def close() -> None:
+        if sum(later["words"][i] for i in block) >= min_words:
+            found.update(block)
+        block.clear()
+
+    before = None
+    aligned = shared_places(later["hash"], earlier["hash"])
+    for i, j in sorted(aligned.items()):
+        at = later["nth"][i], earlier["nth"][j]
+        if before and at != (before[0] + 1, before[1] + 1):
+            close()
+        block.append(i)
+        before = at
+    close()
+    for first, last, there in held:
+        if not found.issuperset(range(first, last + 1)):
+            here = patience(later["hash"][first : last + 1], earlier["hash"][there : there + last - first + 1])
+            found.update(first + i for i, _ in here)
 
     def beside(i: int, k: int) -> bool:
-        return (
-            i in aligned
-            and k in aligned
-            and abs(later_nth[i] - later_nth[k]) == 1 == abs(earlier_nth[aligned[i]] - earlier_nth[aligned[k]])
-        )
+        if i not in aligned or k not in aligned:
+            return False
+        apart = later["nth"][i] - later["nth"][k], earlier["nth"][aligned[i]] - earlier["nth"][aligned[k]]
+        return abs(apart[0]) == 1 == abs(apart[1])
 
     for step in (1, -1):
         for i in list(found):
@@ -146,11 +176,15 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
         return pd.Series([parts(n.tolist(), w.tolist(), min_words) for n, w in zip(nth, words)], dtype=object)
 
     @F.pandas_udf("array<int>")
-    def repeated_places(
-        later: pd.Series, later_nth: pd.Series, earlier: pd.Series, earlier_nth: pd.Series, held: pd.Series
-    ) -> pd.Series:
-        rows = zip(later, later_nth, earlier, earlier_nth, held)
-        return pd.Series([with_neighbours(*(c.tolist() for c in row)) for row in rows], dtype=object)
+    def chosen_parts(counts: pd.Series, spans: pd.Series) -> pd.Series:
+        rows = ((n.tolist(), [tuple(p) for p in s]) for n, s in zip(counts, spans))
+        return pd.Series([rarest_cover(*row) for row in rows], dtype=object)
+
+    @F.pandas_udf("array<int>")
+    def repeated_places(later: pd.DataFrame, earlier: pd.DataFrame, held: pd.Series) -> pd.Series:
+        sides = ([{c: row[c].tolist() for c in row} for row in side.to_dict("records")] for side in (later, earlier))
+        found = [aligned_blocks(a, b, [tuple(h) for h in parts], min_words) for a, b, parts in zip(*sides, held)]
+        return pd.Series(found, dtype=object)
 
     trimmed = F.transform(
         F.split("text", "\n"),
@@ -169,8 +203,10 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
         ).distinct(),
         "lines",
     )
-    shared = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
-    found = lines.join(shared.select("hash"), "hash")
+    # Written first, so that both sides of the join are shuffled for it and a very common line's rows can be split.
+    ends = lines.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    shared = keep(ends.where("first <> last").select("hash"), "shared-lines")
+    found = lines.join(shared, "hash")
     ordered = F.array_sort(F.collect_list(F.struct("nth", "line", "hash", "words")))  # as many as the document has lines
     sequences = keep(found.groupBy("key").agg(ordered.alias("lines")), "line-sequences")
     hashed = F.transform(
@@ -183,18 +219,25 @@ def repeated_blocks(docs: DataFrame, min_words: int = 10) -> DataFrame:
         sequences.withColumn("parts", line_parts("lines.nth", "lines.words")).select("key", F.inline(hashed)),
         "passages",
     )
-    holders = (
-        passages.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
-    )
+    first = F.min(F.struct("key", F.col("part")[0].alias("place")))
+    holders = passages.groupBy("hash").agg(first.alias("first"), F.max("key").alias("last"), F.count("*").alias("count"))
+    holders = keep(holders.where("first.key <> last").select("hash", "first", "count"), "shared-passages")
+    found = passages.join(holders, "hash").where("key <> first.key")
+    # As many parts as the document has lines, twice at most.
+    own = found.groupBy("key").agg(F.collect_list(F.struct("count", "part", "first")).alias("parts"))
+    chosen = F.transform(chosen_parts("parts.count", "parts.part"), lambda k: F.get("parts", k))
     pairs = (
-        passages.join(holders.select("hash", "first"), "hash")
-        .where("key <> first")
-        .groupBy("key", "first")
-        .agg(F.collect_list("part").alias("held"))
+        own.select("key", F.explode(chosen).alias("at"))
+        .groupBy("key", F.col("at.first.key").alias("first"))
+        .agg(F.collect_list(F.array(F.col("at.part")[0], F.col("at.part")[1], F.col("at.first.place"))).alias("held"))
     )
     earlier = sequences.select(F.col("key").alias("first"), F.col("lines").alias("earlier"))
     both = pairs.join(sequences, "key").join(earlier, "first")
-    repeated = repeated_places("lines.hash", "lines.nth", "earlier.hash", "earlier.nth", "held")
+
+    def columns(name: str) -> Column:
+        return F.struct(*(F.col(f"{name}.{c}").alias(c) for c in ("hash", "nth", "words")))
+
+    repeated = repeated_places(columns("lines"), columns("earlier"), "held")
     places = both.select("key", F.explode(repeated).alias("place"))
     aligned = places.distinct().groupBy("key").agg(F.collect_list("place").alias("places"))
     gone = (
