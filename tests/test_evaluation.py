@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
-from voltframe.plans import evaluation
+from voltframe.plans import detector, evaluation
 from voltframe.plans.usage import local_time
 from voltframe.session import run_dir
 from voltframe.sources.stores import MissingStoreError
@@ -31,6 +31,15 @@ def test_cleaned_decisions_are_counted_against_truth(spark):
     assert row["auc"] == pytest.approx((2 * 2.5 + 1) / 9)
 
 
+def test_strict_evaluation_stops_at_unfit_supplies(spark):
+    base = data_dir("sf0.001")
+    unfit = [r["site_meter_id"] for r in detector.prediction_input_check(spark, base).where("not ok").collect()]
+    assert unfit
+    with pytest.raises(detector.UnfitInputError) as error:
+        detector.detector_evaluation(spark, base, strict=True)
+    assert all(f"supply {supply} has no shared" in str(error.value) for supply in unfit)
+
+
 def test_a_named_store_must_exist(spark):
     with pytest.raises(MissingStoreError):
         evaluation.model_prediction_evaluation(spark, data_dir("sf0.001"), store=run_dir(spark, "none"))

@@ -312,11 +312,17 @@ def test_nan_is_not_on(spark):
     assert math.isnan(df.first().x)
 
 
-def test_auc_bucket_count_grows_with_rows():
-    assert mt.auc_buckets(0) == 64
-    assert mt.auc_buckets(64 * mt.BUCKET_ROWS) == 64
-    assert mt.auc_buckets(1000 * mt.BUCKET_ROWS + 1) == 1001
-    assert mt.auc_buckets(10**15) == mt.MAX_BUCKETS
+def test_pooled_auc_over_many_ranges_and_groups(spark):
+    rng = random.Random(6)
+    rows = [(i % 3, round(rng.random(), 2 + i % 3), int(rng.random() < 0.3)) for i in range(3000)]
+    df = spark.createDataFrame(rows + [(3, 0.5, 1)], "unit int, proba double, label int")
+    found = {r.unit: r for r in mt.pooled_roc_auc(df, ["unit"], buckets=40).collect()}
+    for unit in range(3):
+        pos, neg = (np.array([p for u, p, y in rows if u == unit and y == label]) for label in (1, 0))
+        brute = np.mean((pos[:, None] > neg) + 0.5 * (pos[:, None] == neg))
+        assert found[unit].auc == pytest.approx(brute, abs=1e-12)
+        assert (found[unit].positives, found[unit].negatives) == (len(pos), len(neg))
+    assert found[3].auc is None
 
 
 def test_pooled_auc_default_buckets_match_brute_force(spark):

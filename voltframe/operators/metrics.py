@@ -2,9 +2,8 @@
 
 Confusion counts, the threshold sweep and the binned AUC read each row once
 and aggregate with map-side combining.  The exact pooled AUC needs a global
-order of scores; it is computed as a two-level prefix sum (score buckets from
-approximate quantiles, then an ordered window inside each bucket) so no
-single task holds every score of an appliance.
+order of scores; they are sorted into ranges across tasks, so no single task
+holds every score of an appliance.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.metrics import accuracy, f1, precision, ratio, recall, with_prf
+from voltframe.session import materialize
 
 
 def confusion_counts(df: DataFrame, by, label: str = "label", pred: str = "pred_on") -> DataFrame:
@@ -66,6 +66,28 @@ def _auc_total(d, by):
                       "positives", "negatives")
 
 
+def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
+                   buckets: int | None = None) -> DataFrame:
+    """Exact AUC of large groups by ranking in ranges.
+
+    Distinct scores are sorted into ranges across tasks.  Negatives below a
+    score = negatives of all lower ranges of its group (a running sum over range
+    totals) + negatives below it within its own range.  The number of ranges is
+    that of shuffle partitions unless ``buckets`` names another.
+    """
+    counted = _distinct_scores(df, by, score, label)
+    dealt = counted.repartitionByRange(*([buckets] if buckets else []), *by, score)
+    # Written once: ranges are drawn from a sample, so another run of the plan could place scores elsewhere.
+    ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("neg").alias("_neg"))
+    totals = totals.select(*by, "_range", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_before"))
+    lower = Window.partitionBy(*by, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    inner = F.coalesce(F.sum("neg").over(lower), F.lit(0))
+    return _auc_total(ranged.withColumn("_inner", inner).join(totals, [*by, "_range"])
+                      .withColumn("_below", F.col("_before") + F.col("_inner")), by)
+
+
 def _bucket_of(bounds, value, n_bounds: int):
     """Number of sorted bounds below the value: a bucket index monotone in the value.
 
@@ -84,51 +106,6 @@ def _bucket_of(bounds, value, n_bounds: int):
     return k1 * block + k2
 
 
-BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 4096
-
-
-def auc_buckets(rows: int, bucket_rows: int = BUCKET_ROWS) -> int:
-    """Bucket count that keeps about ``bucket_rows`` distinct scores per window task.
-
-    ``rows`` bounds the distinct scores of the largest group.  At least 64
-    buckets; at most ``MAX_BUCKETS`` (beyond about 8 billion distinct scores
-    in one group, buckets grow past ``bucket_rows`` and the windows spill).
-    """
-    return int(min(MAX_BUCKETS, max(64, -(-rows // bucket_rows))))
-
-
-def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
-                   buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
-    """Exact AUC of large groups via a two-level prefix sum.
-
-    Distinct scores are cut into about ``buckets`` ranges at approximate
-    quantiles (so buckets hold similar numbers of distinct values).  Negatives
-    below a score = negatives of all lower buckets (a tiny window over bucket
-    totals) + negatives below it within its own bucket (a window partitioned
-    by group and bucket).  By default the bucket count grows with the input
-    rows (see ``auc_buckets``), so no bucket task grows with the data; the
-    count is one pass over the input, which callers have usually checkpointed.
-    """
-    if buckets is None:
-        buckets = auc_buckets(df.count())
-    if accuracy is None:
-        accuracy = max(1000, 16 * buckets)
-    d = _distinct_scores(df, by, score, label)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = d.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("_bounds"))
-    d = d.join(bounds, list(by)).withColumn(
-        "_bucket", _bucket_of(F.col("_bounds"), F.col(score), buckets - 1)).drop("_bounds")
-    totals = d.groupBy(*by, "_bucket").agg(F.sum("neg").alias("_bneg"))
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_bneg").over(
-        Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    d = d.join(totals.drop("_bneg"), [*by, "_bucket"])
-    inner = F.coalesce(F.sum("neg").over(
-        Window.partitionBy(*by, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    d = d.withColumn("_below", F.col("_before") + inner)
-    return _auc_total(d, by)
-
-
 def binned_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
                    bins: int = 1000, accuracy: int = 10000) -> DataFrame:
     """Approximate AUC from score bins placed at quantiles of the negatives.

@@ -467,8 +467,25 @@ def evaluation_summary(rows: DataFrame) -> DataFrame:
         "appliance", "auc", "precision", "recall", "f1", "tn", "fp", "fn", "tp", "positives")
 
 
-def detector_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per appliance: AUC from raw scores, counts and metrics from cleaned decisions; writes the summary."""
+class UnfitInputError(ValueError):
+    """Raised when supplies have scores that no truth can be compared with."""
+
+
+def require_fit_supplies(check: DataFrame, named: int = 20) -> None:
+    """Fail if any supply of a ``prediction_input_check`` isn't ok, naming up to ``named`` of them."""
+    unfit = check.where(~F.col("ok")).orderBy("site_meter_id").limit(named).collect()
+    if unfit:
+        raise UnfitInputError("evaluation stopped: " + ", ".join(f"supply {r['site_meter_id']} has {r['reason']}" for r in unfit))
+
+
+def detector_evaluation(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Per appliance: AUC from raw scores, counts and metrics from cleaned decisions; writes the summary.
+
+    Supplies that ``prediction_input_check`` finds unfit have no rows to evaluate.
+    With ``strict``, one such supply stops the evaluation before it begins.
+    """
+    if strict:
+        require_fit_supplies(prediction_input_check(spark, base_dir))
     summary = materialize(evaluation_summary(materialize(_cleaned_scored(spark, base_dir))))
     path = run_dir(spark, "detector_evaluation")
     summary.orderBy("appliance").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
