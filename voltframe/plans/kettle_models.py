@@ -173,7 +173,11 @@ def kettle_logistic_grid_search(spark: SparkSession, base_dir: str, min_recall:
     test, _ = logistic_test_scores(spark, base_dir, "rich", GRID_CONFIGS, split="adaptive", scale=True)
     by = [KEY, "penalty", "c"]
     best = _tuned(test, threshold_grid((0.1, 0.9, 33)), "recall", min_recall, by)
-    cand = best.join(_auc(test, by), by)
+    return best_configuration(best.join(_auc(test, by), by))
+
+
+def best_configuration(cand: DataFrame) -> DataFrame:
+    """The best of each supply's fits: the most precise that meets the recall target, else the one with the best F1."""
     order_idx = F.when(F.col("penalty") == "l1", 0).otherwise(1) * 10 + F.array_position(
         F.array(*[F.lit(c) for c in (0.1, 0.5, 1.0, 2.0, 5.0)]), F.col("c"))
     auc_rank = F.coalesce(F.col("auc"), F.lit(-1.0))
