@@ -66,6 +66,31 @@ def test_trees_only_add_spans_that_no_strict_one_touches(found):
         assert all(s in strict or all(s["end"] <= t["start"] or t["end"] <= s["start"] for t in strict) for s in spans)
 
 
+def test_loose_forms_are_found_and_order_numbers_left(spark):
+    # Made-up contacts; the first 200 texts have the strict forms that there is to learn from.
+    def number(i, form):
+        return form.format(a=100 + i * 7 % 900, b=100 + i * 13 % 900, c=1000 + i * 37 % 9000)
+
+    texts = [f"{prose(i, 9)} tel {number(i, '+1 ({a}) {b}-{c}')} or {prose(i, 1)}.x@mail.example.org" for i in range(200)]
+    loose = {
+        "email": "{0} (at) mail (dot) example (dot) org",
+        "short": "{0}[at]example.com",
+        "phone": "1 ({a}) {b}-{c}",
+        "dashed": "1-{a}-{b}-{c}",
+    }
+    wrong = {"order": "order no. {a}-{b}-{c}", "isbn": "isbn 978-{a}-{b}-{c}", "version": "version {a}.{b}.{c}"}
+    kinds = [kind for kind in [*loose, *wrong] for _ in range(40)]
+    for i, kind in enumerate(kinds):
+        form = (loose | wrong)[kind].replace("{0}", prose(900 + i, 1))
+        texts.append(f"{prose(400 + i, 9)} {'call ' if kind in ('phone', 'dashed') else ''}{number(i, form)} {prose(i, 3)}")
+    found = {r["doc_id"]: r["spans"] for r in pii.detect(documents(spark, texts)).collect()}
+    hits = {kind: 0 for kind in kinds}
+    for i, kind in enumerate(kinds):
+        hits[kind] += any(s["rank"] == len(pii.STRICT) for s in found[200 + i])
+    assert all(hits[kind] >= 36 for kind in loose), hits
+    assert all(hits[kind] <= 2 for kind in wrong), hits
+
+
 def test_texts_without_proposals(spark):
     assert [r["spans"] for r in pii.detect(documents(spark, [None, "", "a"])).collect()] == [[], [], []]
     assert pii.detect(empty(spark)).count() == 0

@@ -2,8 +2,10 @@
 
 Strict patterns find well-formed addresses and numbers. Generators with a high
 recall propose further, overlapping spans. Boosted trees learn from format and
-context which proposals look like those that pass a strict pattern, and a
-threshold fitted on other documents than theirs selects spans.
+context which of them are personal: their right examples are the documents' own
+strict addresses and phone numbers rewritten into looser forms, their wrong ones the
+same digits as order numbers and versions, and proposals that clearly are something
+else. A threshold fitted on other documents than theirs selects spans.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from voltframe.llm.spans import labelled, matches
 from voltframe.llm.tables import keep
 
-#: Proposals to train on at most; thresholds are fitted on all others.
+#: Examples to train on at most; thresholds are fitted on those of the other half of the documents.
 SAMPLE_SPANS = 20_000
-#: Share of the selected proposals that must pass a strict pattern.
+#: Share of the selected examples that must be right.
 PRECISION = 0.95
 _STEPS = 200
 
@@ -54,7 +56,8 @@ STRICT = (
 PROPOSALS = (
     (
         "email",
-        rf"(?<!{_NAME}){_NAME}++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)?",
+        rf"(?<!{_NAME}){_NAME}++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++"
+        r"(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]++)*+",
     ),
     ("number", r"[+(]?[0-9](?:[\x20().:/-]{0,3}[0-9]){6,}+"),
 )
@@ -92,6 +95,41 @@ def _features(span: Column) -> dict[str, Column]:
     }
 
 
+def _one_of(choices: tuple[str, ...], draw: Column) -> Column:
+    return F.get(F.array(*map(F.lit, choices)), F.pmod(draw, F.lit(len(choices))).cast("int"))
+
+
+def _examples(span: Column, strict: Column, draw: Column) -> Column:
+    """What a proposal and the ``strict`` span it touches, if any, teach: texts with what comes before, right or wrong."""
+
+    def example(text: Column, before: Column, right: int) -> Column:
+        return F.struct(text.alias("text"), before.alias("before"), F.lit(float(right)).alias("label"))
+
+    name, host = (F.substring_index(strict["text"], "@", n) for n in (1, -1))
+    at = _one_of((" (at) ", "(at)", " [at] ", "[at]"), draw)
+    dot = _one_of((".", "(dot)", " (dot) ", "[dot]", " [dot] "), F.shiftright(draw, 8))
+    digits = _digits(strict["text"])
+    counted = _one_of(("order no. ", "ref. ", "isbn ", "serial ", "version "), F.shiftright(draw, 16))
+    parted = F.regexp_replace(digits, "^([0-9]{3})([0-9]{4})", "$1-$2-")
+    email = F.array(
+        example(F.concat(name, at, F.replace(host, F.lit("."), dot)), span["before"], 1),
+        example(F.concat(name, F.lit("@"), F.regexp_replace(digits, "^(.?)(.?).*", "1$1.2$2")), F.lit("version "), 0),
+    )
+    phone = F.array(
+        example(F.substring(strict["text"], F.lit(2), F.length(strict["text"])), span["before"], 1),
+        example(parted, counted, 0),
+        example(F.regexp_replace(strict["text"], r"^\+", ""), counted, 0),
+        example(digits, F.lit(""), 0),
+    )
+    before = F.lower(span["before"])
+    other = before.rlike(r"[\p{L}0-9]$") | before.rlike(_CONTEXT["counts"]) | (F.length(_digits(span["text"])) > 15)
+    return (
+        F.when(strict["kind"] == "email", email)
+        .when(strict["kind"] == "phone", phone)
+        .when(strict.isNull() & other, F.array(example(span["text"], span["before"], 0)))
+    )
+
+
 def detect(docs: DataFrame) -> DataFrame:
     """One row for each document: ``doc_id`` and ``spans``, an array of rank, kind, start, end and text.
 
@@ -118,37 +156,28 @@ def detect(docs: DataFrame) -> DataFrame:
         "personal-spans",
     )
 
-    spans = found.select("number", "strict", F.explode("proposed").alias("span"))
-    is_strict = F.exists("strict", lambda s: (s["start"] < F.col("span.end")) & (F.col("span.start") < s["end"]))
-    features = _features(F.col("span"))
-    rows = spans.select(
-        "number",
-        "span",
-        is_strict.cast("double").alias("label"),
-        F.xxhash64("number").alias("order"),
-        *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items()),
-    )
-    rows = (
-        VectorAssembler(inputCols=list(features), outputCol="features")
-        .transform(rows)
-        .select("number", "span", "label", "order", "features")
+    touching = F.filter("strict", lambda s: (s["start"] < F.col("span.end")) & (F.col("span.start") < s["end"]))
+    spans = found.select("number", "strict", F.explode("proposed").alias("span")).select(
+        "number", "span", F.get(touching, F.lit(0)).alias("touched"), F.xxhash64("number", "span.start").alias("draw")
     )
-
+    taught = _examples(F.col("span"), F.col("touched"), F.col("draw"))
+    examples = spans.select("draw", F.xxhash64("number").alias("order"), F.explode(taught).alias("span"))
+    examples = _described(examples.withColumn("label", F.col("span.label")))
     even = F.pmod("order", F.lit(2)) == 0
     sample = keep(
-        rows.where(even).orderBy("order", "span.start", "span.end").limit(SAMPLE_SPANS).select("label", "features"),
+        examples.where(even).orderBy("order", "draw", "label", "span.text").limit(SAMPLE_SPANS).select("label", "features"),
         "personal-sample",
     )
     if sample.select("label").distinct().count() < 2:
         return found.select("doc_id", F.col("strict").alias("spans"))
     trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.2, seed=7).fit(sample.coalesce(4))
-    scored = (
-        trees.transform(rows)
-        .withColumn("score", vector_to_array("probability")[1])
-        .select("number", "span", "label", "order", "score")
-    )
-    threshold = _threshold(scored.where(~even))
-    added = scored.where((F.col("label") == 0) & (F.col("score") >= threshold))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
+
+    threshold = _threshold(scored(examples.where(~even)))
+    free = _described(spans.where("touched is null"))
+    added = scored(free).where(F.col("score") >= threshold)
     added = added.groupBy("number").agg(F.collect_list(F.col("span").dropFields("before")).alias("added"))
     return (
         found.join(added, "number", "left")
@@ -156,6 +185,13 @@ def detect(docs: DataFrame) -> DataFrame:
     )
 
 
+def _described(rows: DataFrame) -> DataFrame:
+    """The rows with the ``features`` of their ``span``."""
+    found = _features(F.col("span"))
+    numbers = {f"_{name}": F.coalesce(c.cast("double"), F.lit(0.0)) for name, c in found.items()}
+    return VectorAssembler(inputCols=list(numbers), outputCol="features").transform(rows.withColumns(numbers)).drop(*numbers)
+
+
 def _threshold(scored: DataFrame) -> float:
     """The lowest score from which on ``PRECISION`` of the spans are right; above 1 if there is none."""
     steps = (
