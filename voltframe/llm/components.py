@@ -14,8 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two long columns ``a`` and ``b``; the result has ``node`` and
     ``root``, with no row for a root itself. Every pass hangs each node's larger
     neighbours, then the node itself, under its smallest neighbour, until the
-    links form stars. A node with very many neighbours is one row of a
-    pre-aggregated minimum and one side of a join that adaptive execution splits.
+    links form stars. Minima are aggregated before the shuffle; the links of a node
+    with very many neighbours still meet in one task of the join with them.
     """
     edges = keep(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
