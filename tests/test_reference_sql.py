@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, data_dir, run_sql
-from voltframe.plans import detector, energy, evaluation, features, ingest, kettle_models, usage
+from voltframe.plans import detector, energy, evaluation, features, ingest, kettle_models, usage, uses
 from voltframe.streaming import jobs as streaming
 
-MODULES = (ingest, features, detector, kettle_models, streaming, energy, usage, evaluation)
+MODULES = (ingest, features, detector, kettle_models, streaming, energy, usage, uses, evaluation)
 # Replayed hour by hour this job is slow; it has its own test with longer batches.
 SLOW = {"readings_incremental_merge"}
 

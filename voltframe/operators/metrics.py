@@ -66,26 +66,34 @@ def _auc_total(d, by):
                       "positives", "negatives")
 
 
-def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
-                   buckets: int | None = None) -> DataFrame:
-    """Exact AUC of large groups by ranking in ranges.
-
-    Distinct scores are sorted into ranges across tasks.  Negatives below a
-    score = negatives of all lower ranges of its group (a running sum over range
-    totals) + negatives below it within its own range.  The number of ranges is
-    that of shuffle partitions unless ``buckets`` names another.
+def ranked_scores(df: DataFrame, by, score: str = "proba", label: str = "label",
+                  buckets: int | None = None) -> DataFrame:
+    """Distinct scores of large groups with ``pos`` and ``neg`` rows at each, and ``pos_below`` and ``neg_below``.
+
+    Scores are sorted into ranges across tasks.  Rows below a score = rows of all
+    lower ranges of its group (a running sum over range totals) + rows below it
+    within its own range.  The number of ranges is that of shuffle partitions
+    unless ``buckets`` names another.
     """
     counted = _distinct_scores(df, by, score, label)
     dealt = counted.repartitionByRange(*([buckets] if buckets else []), *by, score)
     # Written once: ranges are drawn from a sample, so another run of the plan could place scores elsewhere.
     ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy(*by, "_range").agg(F.sum("neg").alias("_neg"))
-    totals = totals.select(*by, "_range", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_before"))
     lower = Window.partitionBy(*by, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    inner = F.coalesce(F.sum("neg").over(lower), F.lit(0))
-    return _auc_total(ranged.withColumn("_inner", inner).join(totals, [*by, "_range"])
-                      .withColumn("_below", F.col("_before") + F.col("_inner")), by)
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    totals = totals.select(*by, "_range", *(F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}_before")
+                                            for c in ("pos", "neg")))
+    inner = {f"_{c}_inner": F.coalesce(F.sum(c).over(lower), F.lit(0)) for c in ("pos", "neg")}
+    return ranged.withColumns(inner).join(totals, [*by, "_range"]).select(
+        *by, score, "pos", "neg", *((F.col(f"_{c}_before") + F.col(f"_{c}_inner")).alias(f"{c}_below")
+                                    for c in ("pos", "neg")))
+
+
+def pooled_roc_auc(df: DataFrame, by, score: str = "proba", label: str = "label",
+                   buckets: int | None = None) -> DataFrame:
+    """Exact AUC of large groups, from scores ranked in ranges."""
+    return _auc_total(ranked_scores(df, by, score, label, buckets).withColumnRenamed("neg_below", "_below"), by)
 
 
 def _bucket_of(bounds, value, n_bounds: int):

@@ -427,7 +427,7 @@ MULTILABEL_REPORT_SQL = with_ctes(
     UNION ALL SELECT 'samples', precision, recall, f1, CAST(support AS BIGINT) FROM smp""")
 
 
-def _cleaned_scored(spark, base_dir, strict_watts: float | None = None):
+def cleaned_scored(spark, base_dir, strict_watts: float | None = None):
     t = _tables(spark, base_dir)
     truth = dt.truth_minutes(t.readings, appliance_catalog(t.meters))
     rows = dt.scored_minutes(cleaned(spark, base_dir), truth, keep=("pred_on_clean",))
@@ -438,18 +438,18 @@ def _cleaned_scored(spark, base_dir, strict_watts: float | None = None):
 
 def confusion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """2x2 cells and precision, recall and F1 per appliance, truth ON above 10 W, cleaned decisions."""
-    rows = _cleaned_scored(spark, base_dir, strict_watts=10.0)
+    rows = cleaned_scored(spark, base_dir, strict_watts=10.0)
     c = with_prf(mt.confusion_counts(rows, ["appliance"], pred="pred_on_clean"))
     cells = [F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(n).alias("count"))
              for a, p, n in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))]
     return c.select("appliance", F.inline(F.array(*cells)), "precision", "recall", "f1")
 
 
-_CLEAN_SCORED = """
+CLEAN_SCORED = """
 cs AS (SELECT sc.*, c.pred_on_clean FROM scored sc JOIN clean c USING (site_meter_id, ts, appliance))"""
 
 CONFUSION_REPORT_SQL = with_ctes(
-    *d.SCORED_BASE, d.DECISIONS, d.RUNS, d.CLEAN, _CLEAN_SCORED,
+    *d.SCORED_BASE, d.DECISIONS, d.RUNS, d.CLEAN, CLEAN_SCORED,
     f"""cm AS ({d.counts_select('appliance', 'pred_on_clean', 'CASE WHEN truth_w > 10 THEN 1 ELSE 0 END')}
         FROM cs GROUP BY appliance)""",
     f"m AS (SELECT *, {d.PRF} FROM cm)",
@@ -486,14 +486,14 @@ def detector_evaluation(spark: SparkSession, base_dir: str, strict: bool = False
     """
     if strict:
         require_fit_supplies(prediction_input_check(spark, base_dir))
-    summary = materialize(evaluation_summary(materialize(_cleaned_scored(spark, base_dir))))
+    summary = materialize(evaluation_summary(materialize(cleaned_scored(spark, base_dir))))
     path = run_dir(spark, "detector_evaluation")
     summary.orderBy("appliance").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return summary
 
 
 DETECTOR_EVALUATION_SQL = with_ctes(
-    *d.SCORED_BASE, d.DECISIONS, d.RUNS, d.CLEAN, _CLEAN_SCORED, d.auc_cte("cs", "appliance"),
+    *d.SCORED_BASE, d.DECISIONS, d.RUNS, d.CLEAN, CLEAN_SCORED, d.auc_cte("cs", "appliance"),
     f"cm AS ({d.counts_select('appliance', 'pred_on_clean')} FROM cs GROUP BY appliance)",
     f"""SELECT appliance, auc.auc, {d.PRF}, tn, fp, fn, tp, tp + fn AS positives
     FROM cm JOIN auc USING (appliance)""")
