@@ -1,10 +1,12 @@
 """Exact BM25 top-k search with block-max pruning.
 
-Each shard of the index holds the postings of some thousand documents. Words
-that few documents have are scored through their postings. The most frequent
-words, whose postings make up most of an index, are scored last and block by
-block: the largest weight each has in a block bounds what the block's documents
-can still reach, and blocks below a query's k-th best score are passed over.
+Each shard of the index holds the postings of some thousand documents in blocks,
+with the largest weight that each word has in each block. A query moves from pivot
+to pivot: to the next block where the largest weights of all its words add up to
+its k-th best score so far. What lies between is passed over. In a pivot block the
+most frequent words, whose postings make up most of an index, are scored first.
+Postings of the other words are read only if they could still lift a document to
+that score.
 Document counts, word counts and lengths cover all shards, so the merged result
 is that of one large index.
 """
@@ -21,8 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.tables import keep
+from voltframe.session import run_dir
 
 SHARD_DOCS = 4_096
+#: Shards that a task searches one after the other, once there are enough to keep all cores busy.
+TASK_SHARDS = 16
 #: Documents in a block, words scored by blocks, queries sent out and scored together.
 BLOCK_DOCS, FREQUENT, QUERY_BLOCK, QUERY_STEP = 256, 768, 4_096, 64
 _WORD = re.compile(r"[^\W_]+")
@@ -110,11 +115,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     those without an id. Rows that repeat an id are ranked each by itself.
     """
     shards = index(docs.where("doc_id is not null"))
-    lengths = shards.select(
-        F.size("ids").alias("docs"),
-        F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c).alias("postings"),
-    )
-    total = lengths.agg(F.sum("docs"), F.sum("postings")).first()
+    lengths = shards.select(F.size("ids").alias("docs"))
+    total = lengths.agg(F.sum("docs"), F.count("*")).first()
     count = total[0] or 0
     words = (
         shards.select(F.explode(F.arrays_zip("words", "counts")).alias("at"))
@@ -136,17 +138,17 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     )
     asked = keep(asked.select("query_id", "words.word", "words.weight"), "bm25-queries")
     blocks = -(-asked.count() // QUERY_BLOCK)
-    found = None
     # A task searches its shards one after the other and returns the best of all of them.
-    shards = shards.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-    for block in range(blocks):  # each block of queries goes to all shards
+    shards = shards.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, total[1] // TASK_SHARDS))
+    schema = "query_id long, doc_id long, score double"
+    path = run_dir(docs.sparkSession, "bm25-found")
+    for block in range(blocks):  # each block of queries goes to all shards; the driver holds one at a time
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        hits = shards.mapInArrow(
-            _searcher(part, frequent, average, k, k1, b), "query_id long, doc_id long, score double"
-        )
-        found = hits if found is None else found.union(hits)
-    if found is None:
+        search = _searcher(part, frequent, average, k, k1, b)
+        shards.mapInArrow(search, schema).write.mode("append").parquet(path)
+    if not blocks:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
+    found = docs.sparkSession.read.schema(schema).parquet(path)
     ranked = found.withColumn(
         "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     )
@@ -239,12 +241,22 @@ class Shard:
         order = np.lexsort((table[: len(self.ids), common] > 0).T) if len(common) else np.arange(len(self.ids))
         place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
-        self.docs, self.ids = place[self.docs], self.ids[order]
+        self.ids = self.ids[order]
         table[: len(order)] = table[order]
         self.exact = table
         self.table = self.exact.astype(np.float32)
         self.most = self.table.reshape(-1, BLOCK_DOCS, len(frequent)).max(axis=1)
 
+        # Each word's postings by place, in parts of one block each, and the largest weight of each part.
+        word = np.repeat(np.arange(len(self.words)), np.diff(self.ends))
+        places = word * size + place[self.docs]
+        order = np.argsort(places)
+        self.docs, self.weights, parts = places[order] % max(size, 1), self.weights[order], places[order] // BLOCK_DOCS
+        self.parts = np.flatnonzero(np.diff(parts, prepend=-1))
+        self.part_most = np.maximum.reduceat(self.weights, self.parts) if len(self.parts) else np.zeros(0)
+        self.part_ends = np.searchsorted(self.parts, self.ends)
+        self.parts = np.append(self.parts, len(self.docs))
+
     def search(
         self, ids: np.ndarray, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, best: np.ndarray
     ) -> tuple[np.ndarray, ...]:
@@ -253,50 +265,82 @@ class Shard:
         ``rows`` tells whose word is whose. ``best`` has each query's best scores of
         earlier shards, the lowest first, and is brought up to date.
         """
+        if not len(self.words):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         k = best.shape[1]
         at = np.searchsorted(self.frequent, words)
         common = self.frequent[np.minimum(at, len(self.frequent) - 1)] == words
         exact = np.zeros((len(ids), len(self.frequent)))
         exact[rows[common], at[common]] = weights[common]
         asked = exact.astype(np.float32)
-        scores = self._rare(len(ids), rows[~common], words[~common], weights[~common])
+        row, part, weight, edges = self._parts(rows[~common], words[~common], weights[~common])
+        blocks = len(self.most)
+        block = np.repeat(np.arange(blocks), np.diff(edges))
+        rare = np.bincount(row * blocks + block, weight * self.part_most[part], len(ids) * blocks).reshape(-1, blocks)
 
-        bounds = scores.reshape(len(ids), -1, BLOCK_DOCS).max(axis=2) + asked @ self.most.T
-        bounds *= 1 + _SLACK
+        bounds = (rare + asked @ self.most.T) * (1 + _SLACK)
         hits = []
         for block in np.argsort(-bounds.sum(axis=0)):
-            open_ = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= best[:, 0]))
+            pivots = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= best[:, 0]))
             start = block * BLOCK_DOCS
             docs = self.ids[start : start + BLOCK_DOCS]
-            found = scores[open_, start : start + len(docs)] + asked[open_] @ self.table[start : start + len(docs)].T
-            found[ids[open_][:, None] == docs[None, :]] = 0
-            query, doc = np.nonzero((found > 0) & (found * (1 + _SLACK) >= best[open_, :1]))
+            found = asked[pivots] @ self.table[start : start + len(docs)].T
+            within = (found.max(axis=1, initial=0) + rare[pivots, block]) * (1 + _SLACK) >= best[pivots, 0]
+            pivots, found = pivots[within], found[within]
+            mine = slice(edges[block], edges[block + 1])
+            others = self._scores(len(ids), pivots, row[mine], part[mine], weight[mine])[:, : len(docs)]
+            found = found + others
+            found[ids[pivots][:, None] == docs[None, :]] = 0
+            query, doc = np.nonzero((found > 0) & (found * (1 + _SLACK) >= best[pivots, :1]))
             if len(query):
-                hits.append((open_[query], doc + start, found[query, doc]))
+                hits.append((pivots[query], doc + start, found[query, doc], others[query, doc]))
                 some = np.unique(query)
-                best[open_[some]] = np.partition(
-                    np.concatenate((best[open_[some]], found[some]), axis=1), -k, axis=1
+                best[pivots[some]] = np.partition(
+                    np.concatenate((best[pivots[some]], found[some]), axis=1), -k, axis=1
                 )[:, -k:]
-                best[open_[some]] = np.sort(best[open_[some]], axis=1)
+                best[pivots[some]] = np.sort(best[pivots[some]], axis=1)
         if not hits:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        query, doc, score = (np.concatenate(c) for c in zip(*hits))
+        query, doc, score, others = (np.concatenate(c) for c in zip(*hits))
         close = score * (1 + _SLACK) >= best[query, 0]
-        query, doc = query[close], doc[close]
+        query, doc, others = query[close], doc[close], others[close]
         score = np.empty(len(query))
         for start in range(0, len(query), 2048):
             part = slice(start, start + 2048)
             common = np.einsum("hw,hw->h", exact[query[part]], self.exact[doc[part]])
-            score[part] = (scores[query[part], doc[part]] + common).round(9)
+            score[part] = (others[part] + common).round(9)
         return query, self.ids[doc], score
 
-    def _rare(self, count: int, rows: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores (queries by documents) that come from words outside the table."""
+    def _parts(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The queries' parts of postings outside the table: whose, which and its word's weight.
+
+        They are ordered by block; the last array has each block's first and the end.
+        """
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         known = self.words[at] == words
         at, rows, weights = at[known], rows[known], weights[known]
-        sizes = self.ends[at + 1] - self.ends[at]
-        spots = np.repeat(self.ends[at] - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())
-        cells = np.repeat(rows, sizes) * len(self.table) + self.docs[spots]
-        parts = np.repeat(weights, sizes) * self.weights[spots]
-        return np.bincount(cells, parts, count * len(self.table)).reshape(count, -1)
+        sizes = self.part_ends[at + 1] - self.part_ends[at]
+        part = _ranges(self.part_ends[at], sizes)
+        block = self.docs[self.parts[part]] // BLOCK_DOCS
+        order = np.argsort(block, kind="stable")
+        edges = np.searchsorted(block[order], np.arange(len(self.most) + 1))
+        return np.repeat(rows, sizes)[order], part[order], np.repeat(weights, sizes)[order], edges
+
+    def _scores(
+        self, count: int, wanted: np.ndarray, row: np.ndarray, part: np.ndarray, weight: np.ndarray
+    ) -> np.ndarray:
+        """Scores of a block's documents from some parts of postings, for the ``wanted`` of ``count`` queries."""
+        line = np.full(count, -1)
+        line[wanted] = np.arange(len(wanted))
+        mine = line[row] >= 0
+        line, part, weight = line[row[mine]], part[mine], weight[mine]
+        sizes = self.parts[part + 1] - self.parts[part]
+        spots = _ranges(self.parts[part], sizes)
+        cells = np.repeat(line * BLOCK_DOCS, sizes) + self.docs[spots] % BLOCK_DOCS
+        values = np.repeat(weight, sizes) * self.weights[spots]
+        return np.bincount(cells, values, len(wanted) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
