@@ -67,6 +67,21 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     assert jobs.stream_minute_means(spark, str(tmp_path), state).count() == 31
 
 
+def test_files_that_wait_are_merged_at_once(spark, tmp_path, monkeypatch):
+    merged = []
+    for name in ("merge_readings", "merge_scores"):
+        monkeypatch.setattr(mg, name, lambda df, *_, merge=getattr(mg, name): merged.append(df.count()) or merge(df, *_))
+    tables = {"readings": ([reading(i, i, i) for i in range(6)], READINGS_SCHEMA),
+              "detector_scores": ([score(i, 0.9) for i in range(6)], DETECTOR_SCORES_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        for row in rows:
+            frame = spark.createDataFrame([row], schema).coalesce(1)
+            frame.write.mode("append").parquet(os.path.join(tmp_path, f"{name}.parquet"))
+    for stream in (jobs.stream_minute_means,):
+        assert stream(spark, str(tmp_path), run_dir(spark, "test_waiting")).count() == 6
+    assert merged == [6]
+
+
 def clean_in_batches(spark, batches, min_len=2):
     state = run_dir(spark, "test_cleaning")
     for batch in batches:

@@ -72,10 +72,15 @@ def readings_incremental_merge(spark: SparkSession, base_dir: str, batch_hours:
                                      batch_hours, batches_per_merge)
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, schema, files_per_batch: int = 1):
-    """Stream the table's files, whether it is a folder of part files or a single file."""
+def _stream(spark: SparkSession, base_dir: str, name: str, schema):
+    """Stream the table's files, whether it is a folder of part files or a single file.
+
+    A micro-batch takes all files that have arrived since the last one: each batch
+    rewrites the periods it touches, so a batch for every file would rewrite the
+    whole table as often as there are files.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return reader.parquet(table_path(base_dir, name))
     return reader.option("pathGlobFilter", path.getName()).parquet(base_dir)
