@@ -77,9 +77,9 @@ def test_files_that_wait_are_merged_at_once(spark, tmp_path, monkeypatch):
         for row in rows:
             frame = spark.createDataFrame([row], schema).coalesce(1)
             frame.write.mode("append").parquet(os.path.join(tmp_path, f"{name}.parquet"))
-    for stream in (jobs.stream_minute_means, jobs.stream_run_cleaning):
+    for stream in (jobs.stream_minute_means, jobs.stream_score_merge, jobs.stream_run_cleaning):
         assert stream(spark, str(tmp_path), run_dir(spark, "test_waiting")).count() == 6
-    assert merged == [6, 6]
+    assert merged == [6, 6, 6]
 
 
 def clean_in_batches(spark, batches, min_len=2):
