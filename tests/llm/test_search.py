@@ -28,7 +28,10 @@ def test_vector_search_finds_the_nearest(spark, monkeypatch, vectors):
     table = spark.createDataFrame(
         [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"
     )
-    found = hnsw.neighbours(table, table.where("vec_id % 50 = 0")).collect()
+    found = hnsw.neighbours(table, table.where("vec_id % 50 = 0"))
+    # Queries go to every shard: joined with the graphs, all their copies could be broadcast.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    found = found.collect()
     hits = 0
     for query in range(0, 3000, 50):
         rows = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query)

@@ -203,35 +203,45 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         asked.groupBy(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(max(1, blocks))).alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
     )
-    pairs = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards or 0)))).join(graphs, "shard")
+    # Each shard's task gets its graph once, then all blocks of queries. A join would repeat the
+    # graph for every block, or broadcast a copy of the queries for every shard.
+    sent = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards or 0))))
+    rows = graphs.withColumn("block", F.lit(-1).cast("long")).unionByName(sent, allowMissingColumns=True)
+    rows = rows.repartition((shards or 0) + 1, "shard").sortWithinPartitions("shard", "block")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = None
         for batch in batches:
-            for pair in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
-                asked = np.array([q["embedding"] for q in pair["queries"]], dtype=np.float32).astype(float)
-                vectors = np.frombuffer(pair["vectors"], np.float32).reshape(-1, asked.shape[1])
-                levels_ = [np.frombuffer(g, np.int32).reshape(-1, WIDTH) for g in pair["graphs"]]
-                places = nearest(_unit(vectors.astype(float)), levels_, _unit(asked))
-                rows = []
-                for query, own, found in zip(pair["queries"], asked, places):
-                    found = found[found >= 0]
-                    near = vectors[found].astype(float)
-                    scores = (near * own).sum(axis=1) / np.sqrt((near * near).sum(axis=1)) / np.sqrt((own * own).sum())
-                    hits = (
-                        (-s, i)
-                        for s, place in zip(scores.tolist(), found)
-                        for i in pair["ids"][place]
-                        if i != query["vec_id"]
-                    )
-                    rows += [(query["vec_id"], i, -s) for s, i in sorted(hits)[:k]]
-                ids, found, scores = zip(*rows) if rows else ((), (), ())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(found, pa.int64()), pa.array(scores, pa.float64())],
-                    ["query_id", "vec_id", "score"],
-                )
+            for row in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+                if row["vectors"] is not None:
+                    levels_ = [np.frombuffer(g, np.int32).reshape(-1, WIDTH) for g in row["graphs"]]
+                    vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(levels_[0]), -1)
+                    unit, ids_of = _unit(vectors.astype(float)), row["ids"]
+                elif vectors is not None:  # an empty table has queries only
+                    yield ranked_in(vectors, unit, levels_, ids_of, row["queries"])
+
+    def ranked_in(vectors, unit, levels_, ids_of, queries) -> pa.RecordBatch:
+        asked = np.array([q["embedding"] for q in queries], dtype=np.float32).astype(float)
+        rows = []
+        for query, own, found in zip(queries, asked, nearest(unit, levels_, _unit(asked))):
+            found = found[found >= 0]
+            near = vectors[found].astype(float)
+            scores = (near * own).sum(axis=1) / np.sqrt((near * near).sum(axis=1)) / np.sqrt((own * own).sum())
+            hits = (
+                (-s, i)
+                for s, place in zip(scores.tolist(), found)
+                for i in ids_of[place]
+                if i != query["vec_id"]
+            )
+            rows += [(query["vec_id"], i, -s) for s, i in sorted(hits)[:k]]
+        ids, found, scores = zip(*rows) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(found, pa.int64()), pa.array(scores, pa.float64())],
+            ["query_id", "vec_id", "score"],
+        )
 
     answers = (
-        pairs.select("queries", "vectors", "graphs", "ids")
+        rows.select("queries", "vectors", "graphs", "ids")
         .mapInArrow(answer, "query_id long, vec_id long, score double")
     )
     best = answers.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
