@@ -258,6 +258,21 @@ def test_logistic_solver_optimality():
         assert (abs(g[j] + np.sign(b1[j])) < 1e-6) if b1[j] != 0 else (abs(g[j]) <= 1 + 1e-6)
 
 
+def test_l1_solver_reaches_the_optimum_with_dependent_features():
+    rng = np.random.default_rng(3)
+    watts = 200 + 20 * rng.normal(size=4000).cumsum() / 10 + 2500 * (rng.random(4000) < 0.03)
+    lags = np.stack([np.roll(watts, i) for i in range(16)], axis=1)[16:]
+    X = np.hstack([lags, lags[:, :-1] - lags[:, 1:]])  # differences are sums of lags
+    X = (X - X.mean(0)) / X.std(0)
+    y = ((lags[:, 0] > 1500) ^ (rng.random(len(X)) < 0.02)).astype(float)
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    beta = kernels.fit_logistic(X, y, w, 5.0, "l1", max_iter=25)
+    g = 5.0 * X.T @ (w * (1 / (1 + np.exp(-beta[0] - X @ beta[1:])) - y))
+    used = beta[1:] != 0
+    assert used.any() and np.abs(g[used] + np.sign(beta[1:][used])).max() < 1e-5
+    assert np.abs(g[~used]).max() <= 1 + 1e-5
+
+
 def test_linear_fit_matches_lstsq(spark):
     rng = np.random.default_rng(1)
     rows = []
