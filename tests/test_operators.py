@@ -225,6 +225,13 @@ def test_balanced_weights(spark):
     assert close(by_supply(out), [0.6667, 0.6667, 0.6667, 2.0])
 
 
+def test_balanced_weights_sort_rows_once(spark):
+    df = series(spark, [0, 0, 0, 1]).withColumn("on", F.col("x").cast("int")).withColumn("split", F.lit("train"))
+    numbered = sp.chrono_split(df).withColumn("out", sp.balanced_weight("on"))
+    plan = numbered._jdf.queryExecution().sparkPlan().toString() + numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_standardize_population_deviation(spark):
     rows = [(1, minute(i), [float(v), 5.0], "train") for i, v in enumerate([1, 2, 3])]
     df = spark.createDataFrame(rows, "site_meter_id long, ts timestamp, features array<double>, split string")
