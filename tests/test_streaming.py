@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tests.helpers import assert_same_rows, data_dir, run_sql
 from voltframe.session import run_dir
 from voltframe.sources.tables import DETECTOR_SCORES_SCHEMA, READINGS_SCHEMA, read_table
@@ -56,6 +58,28 @@ def test_late_readings_and_those_of_a_filling_hour_are_merged(spark):
     assert mg.read_marker(spark, state)["last_received_at"].startswith("2024-05-19 00:20")
 
 
+def test_late_readings_rewrite_old_hours_once(spark, monkeypatch):
+    rows = [reading(i, 60 * i, 60 * i) for i in range(6)] + [reading(10 + i, 1, 60 * i + 1) for i in range(2, 6)]
+    rows += [reading(9, 1, 60 * 5 + 2), reading(20, 2, 60 * 4)]
+    readings, sizes, merge = spark.createDataFrame(rows, READINGS_SCHEMA), [], mg.merge_readings
+
+    def counted(df, *args, **kwargs):
+        if len(sizes) == stop:
+            raise InterruptedError
+        sizes.append(df.where(df.ts < DAY + dt.timedelta(hours=1)).count())
+        merge(df, *args, **kwargs)
+
+    monkeypatch.setattr(mg, "merge_readings", counted)
+    state, stop = run_dir(spark, "test_late_once"), 6
+    with pytest.raises(InterruptedError):  # before the late readings are merged
+        jobs.merge_readings_in_batches(spark, readings, state)
+    stop = None
+    table = jobs.merge_readings_in_batches(spark, readings, state)
+    assert sizes == [1, 0, 0, 0, 0, 0, 6]
+    assert [r["n_readings"] for r in table.orderBy("ts").collect()] == [1] * 8
+    assert mg.read_marker(spark, state)["waiting"] == []
+
+
 def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     path = os.path.join(tmp_path, "readings.parquet")
     rows = [reading(i, i, i) for i in range(30)]

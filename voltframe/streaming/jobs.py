@@ -9,7 +9,7 @@ last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.plans import detector_sql as _d
@@ -36,22 +36,45 @@ def merge_readings_in_batches(spark: SparkSession, readings: DataFrame, state_di
     hour aren't lost.  Merging a row twice changes nothing.  A catch-up run may
     merge ``batches_per_merge`` windows at a time; the table is the same whatever
     the batch length or grouping.
+
+    Late readings reach back into most hours, so in a run of several merges they wait
+    and are merged together at its end, which rewrites those hours once.  The marker
+    names the arrival spans whose late readings wait; a stopped run's are merged by the next.
     """
     secs = int(batch_hours * 3600)
-    done = mg.read_marker(spark, state_dir).get("windows", {})
+    marker = mg.read_marker(spark, state_dir)
+    done, waiting = marker.get("windows", {}), marker.get("waiting", [])
     pending = [(b, n) for b, n in arrival_batches(readings, batch_hours).items() if done.get(f"{b}+{secs}") != n]
     step = max(1, int(batches_per_merge))
     for i in range(0, len(pending), step):
         group = pending[i:i + step]
-        arrived = F.lit(False)
-        for lo, hi in _spans([b for b, _ in group], secs):
-            # Plain comparisons of the column, which Parquet's statistics can answer.
-            start, end = (F.timestamp_seconds(F.lit(t)) for t in (lo, hi))
-            arrived |= (F.col("received_at") >= start) & (F.col("received_at") < end)
-        mg.merge_readings(readings.where(arrived), state_dir, windows={f"{b}+{secs}": n for b, n in group})
+        spans = _spans([b for b, _ in group], secs)
+        windows = {f"{b}+{secs}": n for b, n in group}
+        if len(pending) <= step and not waiting:
+            mg.merge_readings(readings.where(_arrived(spans)), state_dir, windows=windows)
+            break
+        # Measured over an hour before the group's first window.
+        recent = (spans[0][0] // 3600 - 1) * 3600
+        waiting = waiting + [[lo, hi, recent] for lo, hi in spans]
+        on_time = _arrived(spans) & (F.col("ts") >= F.timestamp_seconds(F.lit(recent)))
+        mg.merge_readings(readings.where(on_time), state_dir, windows=windows, waiting=waiting)
+    if waiting:
+        late = F.lit(False)
+        for lo, hi, recent in waiting:
+            late |= _arrived([(lo, hi)]) & (F.col("ts") < F.timestamp_seconds(F.lit(recent)))
+        mg.merge_readings(readings.where(late), state_dir, waiting=[])
     return mg.minute_table(spark, state_dir)
 
 
+def _arrived(spans: list[tuple[int, int]]) -> Column:
+    """Whether a reading arrived in one of the spans, in comparisons that Parquet's statistics can answer."""
+    found = F.lit(False)
+    for lo, hi in spans:
+        start, end = (F.timestamp_seconds(F.lit(t)) for t in (lo, hi))
+        found |= (F.col("received_at") >= start) & (F.col("received_at") < end)
+    return found
+
+
 def _spans(starts: list[int], secs: int) -> list[tuple[int, int]]:
     """Windows that follow each other, joined into spans."""
     spans: list[tuple[int, int]] = []
