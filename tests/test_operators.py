@@ -190,6 +190,18 @@ def test_auc_variants_agree_on_random_scores(spark):
     assert abs(mt.binned_roc_auc(df, ["appliance"], bins=1000).first().auc - brute) <= 0.002
 
 
+def test_binned_auc_sends_bounds_to_the_rows(spark):
+    """Rows joined by their group alone would put a whole appliance into one task."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = mt.binned_roc_auc(_scores(spark), ["appliance"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_threshold_choice_rules(spark):
     df = _scores(spark)
     sweep = mt.threshold_sweep(df, ["site_meter_id"], [0.2, 0.5, 0.8])
