@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
+from voltframe.operators import align
 from voltframe.plans import detector, evaluation
 from voltframe.plans.usage import local_time
 from voltframe.session import run_dir
@@ -31,6 +33,15 @@ def test_cleaned_decisions_are_counted_against_truth(spark):
     assert row["auc"] == pytest.approx((2 * 2.5 + 1) / 9)
 
 
+def test_readings_are_aligned_once_for_training_scoring_and_truth(spark, monkeypatch):
+    aligned, multi_table, train = [], align.multi_table, evaluation.train_multilabel_mlp
+    monkeypatch.setattr(align, "multi_table", lambda *args, **kwargs: aligned.append(1) or multi_table(*args, **kwargs))
+    monkeypatch.setattr(evaluation, "train_multilabel_mlp", functools.partial(train, max_passes=5))
+    rows = evaluation.model_prediction_evaluation(spark, data_dir("sf0.01")).collect()
+    assert rows and all(r["n_rows"] == r["tn"] + r["fp"] + r["fn"] + r["tp"] > 0 for r in rows)
+    assert len(aligned) == 1
+
+
 def test_strict_evaluation_stops_at_unfit_supplies(spark):
     base = data_dir("sf0.001")
     unfit = [r["site_meter_id"] for r in detector.prediction_input_check(spark, base).where("not ok").collect()]

@@ -16,7 +16,8 @@ from voltframe.operators.catalog import appliance_catalog, meter_selection
 from voltframe.plans import detector_sql as d
 from voltframe.plans.detector import wide_predictions
 from voltframe.plans.ingest import _tables, aligned_multi
-from voltframe.plans.pooled_models import multilabel_store, score_multilabel_minutes, train_multilabel_mlp
+from voltframe.plans.pooled_models import (by_appliance, multilabel_store, score_multilabel_minutes, scoring_minutes,
+                                           train_multilabel_mlp)
 from voltframe.session import materialize, prepare, run_dir
 from voltframe.sources import stores
 from voltframe.sql import with_ctes
@@ -85,14 +86,19 @@ def evaluate_predictions(predictions: DataFrame, multi: DataFrame, present: Data
     appliance) that have a meter; others are left out. The cleaned predictions and
     the summary are written under ``path``.
     """
-    cleaned = rn.suppress_short_runs(predictions, min_len)
-    cleaned.orderBy("site_meter_id", "ts").write.parquet(f"{path}/cleaned")
     labels = [F.struct(F.lit(a).alias("appliance"), ft.on_label(F.col(f"{appliance_key(a)}_w"), ON_WATTS[a]).alias("label"))
               for a in DETECTED]
     truth = (
         multi.select("site_meter_id", "ts", F.inline(F.array(*labels)))
         .join(present, ["site_meter_id", "appliance"], "left_semi")
     )
+    return evaluate_labelled(predictions, truth, path, min_len)
+
+
+def evaluate_labelled(predictions: DataFrame, truth: DataFrame, path: str, min_len: int = 2) -> DataFrame:
+    """``evaluate_predictions`` against ``truth``, a ``label`` for each supply, minute and metered appliance."""
+    cleaned = rn.suppress_short_runs(predictions, min_len)
+    cleaned.orderBy("site_meter_id", "ts").write.parquet(f"{path}/cleaned")
     stored = predictions.sparkSession.read.parquet(f"{path}/cleaned")
     rows = materialize(stored.join(truth, ["site_meter_id", "ts", "appliance"]))
     auc = mt.pooled_roc_auc(rows.where("proba is not null"), ["appliance"]).select("appliance", "auc")
@@ -114,13 +120,20 @@ def model_prediction_evaluation(spark: SparkSession, base_dir: str, store: str |
     """
     prepare(spark)
     path = run_dir(spark, "model_prediction_evaluation")
+    minutes = None
     if predictions is None:
+        if store is not None:
+            stores.published(spark, store)
+        # The readings are aligned once, for training, scoring and truth.
+        minutes = scoring_minutes(spark, base_dir)
         if store is None:
             store = multilabel_store(spark, base_dir)
-            train_multilabel_mlp(spark, base_dir, store)
-        predictions = score_multilabel_minutes(spark, base_dir, store)
+            train_multilabel_mlp(spark, base_dir, store, minutes=minutes)
+        predictions = score_multilabel_minutes(spark, base_dir, store, minutes)
     predictions.orderBy("site_meter_id", "ts").write.parquet(f"{path}/raw")
     raw = spark.read.parquet(f"{path}/raw").select("site_meter_id", "ts", "appliance", "proba", "pred_on")
+    if minutes is not None:
+        return evaluate_labelled(raw, by_appliance(minutes), path)
     present = meter_selection(appliance_catalog(_tables(spark, base_dir).meters)).select("site_meter_id", "appliance")
     return evaluate_predictions(raw, aligned_multi(spark, base_dir), present, path)
 
