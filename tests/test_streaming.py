@@ -106,6 +106,16 @@ def test_files_that_wait_are_merged_at_once(spark, tmp_path, monkeypatch):
     assert merged == [6, 6, 6]
 
 
+def test_scores_are_merged_without_copies_of_the_batch(spark, monkeypatch):
+    copies, state = [], run_dir(spark, "test_one_write")
+    monkeypatch.setattr(mg, "materialize", lambda df, keep=mg.materialize: copies.append(df.count()) or keep(df))
+    for batch in ([score(1, 0.2), score(2, 0.9)], [score(2, 0.9), score(3, 0.4), score(1440, 0.7)]):
+        days = mg.merge_scores(spark.createDataFrame(batch, DETECTOR_SCORES_SCHEMA), state)
+    assert sorted(days) == [DAY.date(), DAY.date() + dt.timedelta(days=1)]
+    assert sorted(r["proba"] for r in mg.current_scores(spark, state).collect()) == [0.2, 0.4, 0.7, 0.9]
+    assert copies == []
+
+
 def clean_in_batches(spark, batches, min_len=2):
     state = run_dir(spark, "test_cleaning")
     for batch in batches:
