@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -80,6 +81,38 @@ def test_late_readings_rewrite_old_hours_once(spark, monkeypatch):
     assert mg.read_marker(spark, state)["waiting"] == []
 
 
+def test_a_merge_sorts_its_readings_once(spark, monkeypatch):
+    plans, merged = [], mg.merged_minutes
+
+    def planned(*args):
+        minutes = merged(*args)
+        written = minutes.sortWithinPartitions("period")  # as a write by period needs them
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        return minutes
+
+    monkeypatch.setattr(mg, "merged_minutes", planned)
+    state = run_dir(spark, "test_one_sort")
+    for batch in ([reading(1, 0, 0)], [reading(2, 1, 1)]):
+        mg.merge_readings(spark.createDataFrame(batch, READINGS_SCHEMA), state)
+    assert [len(re.findall(r"\bSort \[", plan)) for plan in plans] == [1, 1]
+    assert not any("HashAggregate" in plan for plan in plans)
+    assert mg.minute_table(spark, state).count() == 2
+
+
+def test_odd_readings_are_merged_by_their_smallest_seq(spark):
+    rows = [reading(5, 0, 0, "7"), reading(4, 0, 0, "junk"), reading(6, 0.5, 0, "3"), reading(6, 0.5, 0, "3"),
+            reading(None, 1, 0, "9"), reading(1, 1, 0, "8"), reading(2, 2, 0, None), reading(3, 3, 0, ""),
+            (None, 10, DAY, "5", 8, DAY)]
+    for batches in ([rows], [rows[:1], rows[1:]], [[row] for row in reversed(rows)]):
+        state = run_dir(spark, "test_odd")
+        for batch in batches:
+            mg.merge_readings(spark.createDataFrame(batch, READINGS_SCHEMA), state)
+        found = {(r["meter_id"], r["ts"]): (r["watts"], r["n_readings"]) for r in mg.minute_table(spark, state).collect()}
+        minute = [DAY + dt.timedelta(minutes=i) for i in range(4)]
+        assert found == {(1, minute[0]): (3.0, 2), (1, minute[1]): (9.0, 1), (1, minute[2]): (None, 1),
+                         (1, minute[3]): (None, 1), (None, minute[0]): (5.0, 1)}
+
+
 def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     path = os.path.join(tmp_path, "readings.parquet")
     rows = [reading(i, i, i) for i in range(30)]

readings_incremental_merge: sort a merge's readings once

Symptom: a merge of many readings spills to disk: 572 MB over 115 MB of readings (8.1 million, 8 cores, 1.5 GB of memory).
Evidence: each task sorted the same rows three times: for the partial list of a minute's readings, for the final one, and for the write by hour. Spark's event log shows all spill in that stage.
Fix: readings travel as plain rows, one sort puts them in order, and the window that drops copies, the aggregate and the write all use that order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1685 -> 1672 s, shuffle 3.50 -> 3.43 GB, spill 0.10 -> 0.00 GB, read 5.95 -> 5.95 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 6678 -> 5920 s, shuffle 21.60 -> 21.04 GB, spill 19.08 -> 0.00 GB, read 35.95 -> 35.90 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1857 -> 1628 s, shuffle 3.39 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.92 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -11,6 +11,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a runtime setting another value for the time of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def share_code(spark: SparkSession) -> None:
     """Let executors import this library where it isn't installed on them."""
     context = spark.sparkContext
