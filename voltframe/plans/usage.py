meter_outages: shuffle the minutes of the readings once

Symptom: the job shuffles 333 MB for 115 MB of readings (8.1 million, 3 executors).
Evidence: every minute heard went through several exchanges: to drop repeats, to number the supply's minutes, for a join with those numbers and for the comparison with the meter's last minute. The readings were also scanned twice.
Fix: one aggregate over the minutes finds where a meter starts or stops sending. Only those rows are joined, sorted and compared, and both branches share one exchange of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 832 -> 340 s, shuffle 3.75 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.48 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 4264 -> 1295 s, shuffle 25.01 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 2.92 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 1176 -> 673 MB; with hot keys, at 1 GB of input CPU 767 -> 542 s, shuffle 3.15 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.48 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -58,24 +58,45 @@ APPLIANCE_USAGE_PROFILE_SQL = with_ctes(
 def meter_outages(spark: SparkSession, base_dir: str, limit: int = 2) -> DataFrame:
     """Stretches of more than ``limit`` minutes without a reading, and how much of each the whole supply was silent.
 
-    Minutes in which the supply sent anything are numbered. The numbers at both
-    ends of an outage tell how many such minutes lie within it, so no minute of
-    silence is ever made into a row.
+    Only the minutes in which a meter starts or stops sending are kept, few beside all
+    its minutes. Along them, the meters of a supply that send are counted, and its
+    silent minutes added up; the sums at both ends of an outage tell how many lie within it.
     """
     t = _tables(spark, base_dir)
     supply = appliance_catalog(t.meters).select("meter_id", "site_meter_id")
-    heard = t.readings.select("meter_id", floor_minute("ts").alias("ts")).distinct()
-    heard = heard.join(supply, "meter_id", "left").withColumn("site_meter_id", F.coalesce("site_meter_id", "meter_id"))
-    active = heard.select("site_meter_id", "ts").distinct()
-    active = active.withColumn("number", F.row_number().over(Window.partitionBy("site_meter_id").orderBy("ts")))
+    heard = t.readings.select("meter_id", floor_minute("ts").alias("ts"))
+    turns = sending_turns(heard).join(supply, "meter_id", "left").withColumn("site_meter_id", F.coalesce("site_meter_id", "meter_id"))
+    # Found and dealt out once, for the sums and for the join with them.
+    turns = turns.where("site_meter_id is not null and ts is not null").repartition("site_meter_id", "ts")
+    started, stopped = (F.count(F.when(F.col("sends") == sends, F.col("meter_id"))) for sends in (True, False))
+    along = Window.partitionBy("site_meter_id").orderBy("ts")
+    supplies = turns.groupBy("site_meter_id", "ts").agg((started - stopped).alias("change"))
+    supplies = supplies.withColumn("sending", F.sum("change").over(along))
+    silence = F.when(F.lag("sending").over(along) == 0, minutes_between(F.lag("ts").over(along), F.col("ts"))).otherwise(0)
+    supplies = supplies.withColumn("silence", silence).select("site_meter_id", "ts", F.sum("silence").over(along).alias("down"))
     order = Window.partitionBy("meter_id").orderBy("ts")
-    gaps = heard.join(active, ["site_meter_id", "ts"]).select(
-        "meter_id", "site_meter_id", F.lag("ts").over(order).alias("last_ts"), F.col("ts").alias("end_ts"),
-        (F.col("number") - F.lag("number").over(order) - 1).alias("others"))
-    silent = F.floor((F.unix_seconds("end_ts") - F.unix_seconds("last_ts")) / 60) - 1
-    return gaps.withColumn("n_minutes", silent).where(F.col("n_minutes") > limit).select(
-        "meter_id", "site_meter_id", F.timestamp_seconds(F.unix_seconds("last_ts") + 60).alias("start_ts"), "end_ts",
-        "n_minutes", (F.col("n_minutes") - F.col("others")).alias("supply_down_minutes"))
+    outages = turns.join(supplies, ["site_meter_id", "ts"]).select(
+        "meter_id", "site_meter_id", "sends", F.lag("ts").over(order).alias("start_ts"), F.col("ts").alias("end_ts"),
+        (F.col("down") - F.lag("down").over(order)).alias("supply_down_minutes"))
+    n_minutes = minutes_between(F.col("start_ts"), F.col("end_ts"))
+    return outages.withColumn("n_minutes", n_minutes).where(F.col("sends") & (F.col("n_minutes") > limit)).select(
+        "meter_id", "site_meter_id", "start_ts", "end_ts", "n_minutes", "supply_down_minutes")
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    return F.floor((F.unix_seconds(end) - F.unix_seconds(start)) / 60)
+
+
+def sending_turns(heard: DataFrame) -> DataFrame:
+    """The minutes in which a meter starts to send (``sends``), and those in which it has just stopped.
+
+    Every minute heard (``meter_id``, ``ts``; repeats are allowed) is put beside the
+    one after it. Where both kinds meet, the meter goes on sending.
+    """
+    following = F.timestamp_seconds(F.unix_seconds("ts") + 60)
+    marks = F.array(F.struct("ts", F.lit(True).alias("sends")), F.struct(following.alias("ts"), F.lit(False).alias("sends")))
+    marked = heard.select("meter_id", F.inline(marks)).groupBy("meter_id", "ts")
+    return marked.agg(F.min("sends").alias("sends"), F.max("sends").alias("any")).where("sends = any").drop("any")
 
 
 METER_OUTAGES_SQL = with_ctes(
